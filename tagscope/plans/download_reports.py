@@ -113,17 +113,16 @@ def hot_app_flags(spark: SparkSession, tables_dir: str, window_days: int = 7,
     trends = dl.download_milestones(snapshots)
     bounds = snapshots.groupBy("package_name").agg(F.min("server_day").alias("first_seen"))
     last_day = snapshots.agg(F.max("server_day")).scalar()
-    stamps = F.array(*[F.col(f"m_{m}") for m in DEFAULT_CONFIG.milestones])
-    recent = F.size(F.filter(
-        stamps,
-        lambda d: (d > F.col("first_seen")) & (d > last_day - window_days),
-    ))
+    stamps = [F.col(f"m_{m}") for m in DEFAULT_CONFIG.milestones]
+    recent = sum(
+        ((d > F.col("first_seen")) & (d > last_day - window_days)).cast("int") for d in stamps
+    )
     listed = inputs.apps.filter(F.col("status").isNotNull() & (F.col("status") != 2)).select(
         F.col("packagename").alias("package_name"), F.coalesce(F.col("hot"), F.lit(0)).alias("catalog_hot")
     )
     flagged = trends.join(bounds, "package_name").select(
         "package_name",
-        F.array_max(stamps).alias("last_milestone_day"),
+        F.greatest(*stamps).alias("last_milestone_day"),
         recent.alias("recent_milestones"),
         (recent >= min_new_milestones).cast("int").alias("hot"),
     )

@@ -54,17 +54,19 @@ def admissions(inputs: Inputs, start: int, end: int, prior: DataFrame | None = N
     return tagging.admit(rows, start, end, prior, cfg)
 
 
-def stored_resume_day(tags: DataFrame, start: int) -> int:
-    """The resume day as a Python int (one scalar to the driver)."""
-    return tagging.resume_day(tags, start).first()["resume_day"]
+def stored_day_span(tags: DataFrame, start: int) -> tuple[int, int]:
+    """(resume day, first day of the stored and future rows) as Python ints, in one small job."""
+    row = tags.agg(F.max("server_day").alias("last"), F.min("server_day").alias("first")).first()
+    if row["last"] is None:
+        return start, start
+    return row["last"] + 1, min(start, row["first"])
 
 
 def catch_up(inputs: Inputs, prior: DataFrame, start: int, today: int,
              cfg: TagConfig = DEFAULT_CONFIG) -> tuple[DataFrame, int]:
     """Prior rows plus admissions from the resume day through yesterday; returns (tags, resume)."""
-    resume = stored_resume_day(prior, start)
-    new = admissions(inputs, resume, today, prior, cfg)
-    return prior.unionByName(new), resume
+    resume, _ = stored_day_span(prior, start)
+    return prior.unionByName(admissions(inputs, resume, today, prior, cfg)), resume
 
 
 def measure(spark: SparkSession, tags: DataFrame, tracking: DataFrame, today: int,
@@ -85,18 +87,20 @@ class RefreshedTags:
 
     tags: DataFrame
     resume: int
+    first_day: int
     measured: tuple[int, int] | None
 
 
 def refresh_editor_tags(spark: SparkSession, inputs: Inputs, prior: DataFrame, start: int, today: int,
                         cfg: TagConfig = DEFAULT_CONFIG, flag_since: int | None = None) -> RefreshedTags:
     """Steps 1-3 of the refresh as one DataFrame (materialised once in the checkpoint folder)."""
-    tags, resume = catch_up(inputs, prior, start, today, cfg)
+    resume, first_day = stored_day_span(prior, start)
+    tags = prior.unionByName(admissions(inputs, resume, today, prior, cfg))
     tags = enrichment.pie_flags(tags, inputs.editor_tag_queue, resume if flag_since is None else flag_since)
     tags = enrichment.store_status(tags, inputs.apps)
     tags = cut_lineage(tags)
     tags, measured = measure(spark, tags, inputs.tracking, today, cfg)
-    return RefreshedTags(tags, resume, measured)
+    return RefreshedTags(tags, resume, first_day, measured)
 
 
 def _days_frame(spark: SparkSession, first: int, end: int) -> DataFrame:
@@ -171,12 +175,6 @@ def _require_consistent(checks: DataFrame) -> None:
         )
 
 
-def metrics_range_start(tags: DataFrame, start: int) -> int:
-    """First day of the segment metrics: the configured start or the earliest admission day."""
-    first = tags.agg(F.min("server_day")).first()[0]
-    return start if first is None else min(start, first)
-
-
 def daily_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, today: int,
                   start: int | None = None, cfg: TagConfig = DEFAULT_CONFIG,
                   prune_delisted: bool = False) -> DataFrame:
@@ -202,7 +200,7 @@ def daily_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, today:
     store.stage("editor_tag_report", report, partition_by="server_day")
 
     stored_metrics = store.read("segment_metrics", SEGMENT_METRICS)
-    range_start = metrics_range_start(tags, start)
+    range_start = refreshed.first_day
     metric_days = changed_days(spark, tags, stored_metrics, first_changed, today, range_start)
     lo = min(first_changed, range_start)
     metrics = rebuild_by_day(stored_metrics, segments.segment_metrics(spark, tags, lo, today, cfg=cfg), metric_days)

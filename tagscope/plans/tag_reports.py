@@ -248,13 +248,12 @@ def editor_qa_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EDITOR_QA_SUMMARY_SQL = """
 SELECT tagged_by, CAST(count(*) AS BIGINT) AS reviews,
-       CAST(count_if(lower(trim(verdict)) = 'pass') AS BIGINT) AS passed,
-       CAST(count_if(lower(trim(verdict)) = 'fail') AS BIGINT) AS failed,
-       CAST(count_if(lower(trim(verdict)) = 'redo') AS BIGINT) AS redo,
-       CAST(count_if(coalesce(lower(trim(verdict)), '') = '') AS BIGINT) AS unrated,
+       CAST(count(*) FILTER (WHERE lower(trim(verdict)) = 'pass') AS BIGINT) AS passed,
+       CAST(count(*) FILTER (WHERE lower(trim(verdict)) = 'fail') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE lower(trim(verdict)) = 'redo') AS BIGINT) AS redo,
+       CAST(count(*) FILTER (WHERE coalesce(lower(trim(verdict)), '') = '') AS BIGINT) AS unrated,
        CAST(count(DISTINCT trim(package_name)) AS BIGINT) AS packages_reviewed,
        CAST(count(DISTINCT reviewed_by) AS BIGINT) AS reviewers,
-       CASE WHEN count_if(lower(trim(verdict)) IN ('pass', 'fail', 'redo')) > 0
-            THEN count_if(lower(trim(verdict)) = 'pass') / count_if(lower(trim(verdict)) IN ('pass', 'fail', 'redo'))
-       END AS pass_rate
+       CAST(count(*) FILTER (WHERE lower(trim(verdict)) = 'pass') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE lower(trim(verdict)) IN ('pass', 'fail', 'redo')), 0) AS pass_rate
 FROM editor_tag_qa GROUP BY tagged_by"""

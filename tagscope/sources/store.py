@@ -26,12 +26,18 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._staged: dict[str, str] = {}
+        self._current: tuple[int, dict[str, str]] | None = None
 
     @property
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
     def _latest(self) -> tuple[int, dict[str, str]]:
+        if self._current is None:
+            self._current = self._read_log()
+        return self._current[0], dict(self._current[1])
+
+    def _read_log(self) -> tuple[int, dict[str, str]]:
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
             latest = log.filter(F.col("seq") == log.agg(F.max("seq")).scalar()).collect()
@@ -42,7 +48,8 @@ class TableStore:
         return latest[0]["seq"], {row["table"]: row["path"] for row in latest}
 
     def versions(self) -> dict[str, str]:
-        """Committed version folder of each table."""
+        """Committed version folder of each table (the log is read once per store object;
+        a store is meant to have one writer, the scheduled job)."""
         return self._latest()[1]
 
     def has(self, name: str) -> bool:
@@ -76,6 +83,7 @@ class TableStore:
         rows = [(name, path, seq + 1) for name, path in sorted(current.items())]
         self.spark.createDataFrame(rows, _LOG_SCHEMA).write.mode("append").partitionBy("seq").parquet(self._log)
         self._staged = {}
+        self._current = (seq + 1, current)
         return seq + 1
 
     def discard(self) -> None:
