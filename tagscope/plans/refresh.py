@@ -13,7 +13,9 @@ One run, for a given ``today``:
 5. trends    -- snapshot yesterday's catalog downloads into the trends.
 
 Everything is set-based: the number of Spark jobs does not grow with the
-number of days caught up, packages or milestones.  Only three integers (the
+number of days caught up, packages or milestones.  The report and segment
+metrics stay small at any data size (days x editors, days x 6), so they are
+stored unpartitioned and overwritten by day logically (``rebuild_by_day``).  Only three integers (the
 resume day and the pending-day bounds) reach the driver, and they become
 literal filters that prune the tag-link and tracking scans.  Every table is
 written as a new version and all four become visible together, after the
@@ -197,14 +199,14 @@ def daily_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, today:
     stored_report = store.read("editor_tag_report", EDITOR_TAG_REPORT)
     report_days = changed_days(spark, tags, stored_report, first_changed, today)
     report = rebuild_by_day(stored_report, tagging.editor_tag_report(tags, cfg), report_days)
-    store.stage("editor_tag_report", report, partition_by="server_day")
+    store.stage("editor_tag_report", report)
 
     stored_metrics = store.read("segment_metrics", SEGMENT_METRICS)
     range_start = refreshed.first_day
     metric_days = changed_days(spark, tags, stored_metrics, first_changed, today, range_start)
     lo = min(first_changed, range_start)
     metrics = rebuild_by_day(stored_metrics, segments.segment_metrics(spark, tags, lo, today, cfg=cfg), metric_days)
-    store.stage("segment_metrics", metrics, partition_by="server_day")
+    store.stage("segment_metrics", metrics)
 
     trends = dl.apply_snapshots(
         store.read("download_trends", DOWNLOAD_TRENDS), dl.download_snapshot(inputs.apps, today - 1), cfg
@@ -255,7 +257,7 @@ def tag_ingest_catchup(spark: SparkSession, inputs: Inputs, store: TableStore, t
     stored_report = store.read("editor_tag_report", EDITOR_TAG_REPORT)
     days = _days_frame(spark, resume, today)
     report = rebuild_by_day(stored_report, tagging.editor_tag_report(tags, cfg), days)
-    store.stage("editor_tag_report", report, partition_by="server_day")
+    store.stage("editor_tag_report", report)
     store.commit()
     return store.read("editor_tag_report", EDITOR_TAG_REPORT).filter(
         (F.col("server_day") >= resume) & (F.col("server_day") < today)
@@ -292,7 +294,7 @@ def segment_metrics_report(spark: SparkSession, store: TableStore, start: int, t
     stored = store.read("segment_metrics", SEGMENT_METRICS)
     days = _days_frame(spark, start, today)
     metrics = rebuild_by_day(stored, segments.segment_metrics(spark, tags, start, today, cfg=cfg), days)
-    store.stage("segment_metrics", metrics, partition_by="server_day")
+    store.stage("segment_metrics", metrics)
     store.commit()
     return store.read("segment_metrics", SEGMENT_METRICS).filter(
         (F.col("server_day") >= start) & (F.col("server_day") < today)

@@ -145,7 +145,7 @@ def stream_tag_admission(spark: SparkSession, source: str, apps: DataFrame, stor
         report = store.read("editor_tag_report", EDITOR_TAG_REPORT)
         rebuilt = tagging.editor_tag_report(tags.join(days, "server_day", "left_semi"), cfg)
         merged = report.join(days, "server_day", "left_anti").unionByName(rebuilt)
-        store.stage("editor_tag_report", merged, partition_by="server_day")
+        store.stage("editor_tag_report", merged)
         store.commit()
 
     run_until_caught_up(updates, checkpoint, on_batch, "tag_admission")
