@@ -24,6 +24,7 @@ consistency checks pass.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -185,35 +186,29 @@ def daily_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, today:
     ``start`` is used only when the stored ``editor_tags`` is empty.  Rerunning
     with the same inputs and ``today`` changes no table; a run resumed from the
     state of an earlier ``today`` gives the same ``editor_tags`` as one run.
+
+    Independent writes are submitted as concurrent Spark jobs: the download
+    trends do not depend on the tag tables, and the report and segment metrics
+    only depend on the staged ``editor_tags``.
     """
     start = cfg.start_day if start is None else start
-    prior = store.read("editor_tags", EDITOR_TAGS)
-    refreshed = refresh_editor_tags(spark, inputs, prior, start, today, cfg)
-    store.stage("editor_tags", refreshed.tags)
-    tags = store.staged("editor_tags", EDITOR_TAGS)
-
-    first_changed = refreshed.resume
-    if refreshed.measured is not None:
-        first_changed = min(first_changed, refreshed.measured[0])
-
-    stored_report = store.read("editor_tag_report", EDITOR_TAG_REPORT)
-    report_days = changed_days(spark, tags, stored_report, first_changed, today)
-    report = rebuild_by_day(stored_report, tagging.editor_tag_report(tags, cfg), report_days)
-    store.stage("editor_tag_report", report)
-
-    stored_metrics = store.read("segment_metrics", SEGMENT_METRICS)
-    range_start = refreshed.first_day
-    metric_days = changed_days(spark, tags, stored_metrics, first_changed, today, range_start)
-    lo = min(first_changed, range_start)
-    metrics = rebuild_by_day(stored_metrics, segments.segment_metrics(spark, tags, lo, today, cfg=cfg), metric_days)
-    store.stage("segment_metrics", metrics)
-
-    trends = dl.apply_snapshots(
-        store.read("download_trends", DOWNLOAD_TRENDS), dl.download_snapshot(inputs.apps, today - 1), cfg
-    )
-    if prune_delisted:
-        trends = dl.prune_delisted(trends, inputs.apps)
-    store.stage("download_trends", trends)
+    with ThreadPoolExecutor(max_workers=3, thread_name_prefix="tagscope-refresh") as pool:
+        trends_written = pool.submit(_stage_trends, store, inputs, today, cfg, prune_delisted)
+
+        prior = store.read("editor_tags", EDITOR_TAGS)
+        refreshed = refresh_editor_tags(spark, inputs, prior, start, today, cfg)
+        store.stage("editor_tags", refreshed.tags)
+        tags = store.staged("editor_tags", EDITOR_TAGS)
+
+        first_changed = refreshed.resume
+        if refreshed.measured is not None:
+            first_changed = min(first_changed, refreshed.measured[0])
+        report_written = pool.submit(_stage_report, spark, store, tags, first_changed, today, cfg)
+        metrics_written = pool.submit(
+            _stage_metrics, spark, store, tags, first_changed, refreshed.first_day, today, cfg
+        )
+        for written in (trends_written, report_written, metrics_written):
+            written.result()
 
     checks = consistency_checks(
         tags,
@@ -229,6 +224,34 @@ def daily_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, today:
     return store.read("editor_tags", EDITOR_TAGS)
 
 
+def _stage_trends(store: TableStore, inputs: Inputs, today: int, cfg: TagConfig, prune: bool) -> None:
+    """Yesterday's catalog snapshot applied to the stored trends."""
+    trends = dl.apply_snapshots(
+        store.read("download_trends", DOWNLOAD_TRENDS), dl.download_snapshot(inputs.apps, today - 1), cfg
+    )
+    if prune:
+        trends = dl.prune_delisted(trends, inputs.apps)
+    store.stage("download_trends", trends)
+
+
+def _stage_report(spark: SparkSession, store: TableStore, tags: DataFrame, first_changed: int, today: int,
+                  cfg: TagConfig) -> None:
+    """Report rows of changed or missing days rebuilt; other days kept."""
+    stored = store.read("editor_tag_report", EDITOR_TAG_REPORT)
+    days = changed_days(spark, tags, stored, first_changed, today)
+    store.stage("editor_tag_report", rebuild_by_day(stored, tagging.editor_tag_report(tags, cfg), days))
+
+
+def _stage_metrics(spark: SparkSession, store: TableStore, tags: DataFrame, first_changed: int, range_start: int,
+                   today: int, cfg: TagConfig) -> None:
+    """Segment rows of changed or missing days in ``[range_start, today)`` rebuilt; other days kept."""
+    stored = store.read("segment_metrics", SEGMENT_METRICS)
+    days = changed_days(spark, tags, stored, first_changed, today, range_start)
+    lo = min(first_changed, range_start)
+    rebuilt = segments.segment_metrics(spark, tags, lo, today, cfg=cfg)
+    store.stage("segment_metrics", rebuild_by_day(stored, rebuilt, days))
+
+
 def daily_refresh_series(spark: SparkSession, inputs: Inputs, store: TableStore, first_today: int,
                          last_today: int, start: int | None = None,
                          cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
