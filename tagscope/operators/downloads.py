@@ -34,17 +34,22 @@ def download_snapshot(apps: DataFrame, day: int) -> DataFrame:
     )
 
 
+def listed_crawls(crawls: DataFrame) -> DataFrame:
+    """(day, package, downloads) of every listed crawl, repeats kept.
+
+    Enough for milestone stamping, whose smallest-day rule ignores repeats,
+    and cheaper than distinct snapshots: no shuffle before the aggregation.
+    """
+    return crawls.filter(_listed()).select(
+        F.col("crawl_day").cast("int").alias("server_day"),
+        F.col("packagename").alias("package_name"),
+        download_lower_bound("downloadcounttext").alias("downloads"),
+    )
+
+
 def crawl_snapshots(crawls: DataFrame) -> DataFrame:
     """Dated snapshots from catalog crawls: distinct (day, package, downloads) of listed crawls."""
-    return (
-        crawls.filter(_listed())
-        .select(
-            F.col("crawl_day").cast("int").alias("server_day"),
-            F.col("packagename").alias("package_name"),
-            download_lower_bound("downloadcounttext").alias("downloads"),
-        )
-        .distinct()
-    )
+    return listed_crawls(crawls).distinct()
 
 
 def first_milestone_days(snapshots: DataFrame, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:

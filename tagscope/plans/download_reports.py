@@ -49,8 +49,8 @@ def _store_trends(spark: SparkSession, trends: DataFrame, label: str) -> DataFra
 
 def download_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First crawl day of every crawled package at each download milestone (0 when never), written as trends."""
-    snapshots = dl.crawl_snapshots(Inputs(spark, tables_dir).app_crawls)
-    return _store_trends(spark, dl.download_milestones(snapshots), "milestones")
+    crawls = dl.listed_crawls(Inputs(spark, tables_dir).app_crawls)
+    return _store_trends(spark, dl.download_milestones(crawls), "milestones")
 
 
 DOWNLOAD_MILESTONES_SQL = f"WITH {CRAWL_SNAPSHOTS_CTE} {milestones_from('crawl_snapshots')}"
@@ -63,8 +63,7 @@ def download_milestones_replay(spark: SparkSession, tables_dir: str) -> DataFram
     stamps, earliest day wins), so the whole history is applied in one
     aggregation rather than one job per day.
     """
-    snapshots = dl.crawl_snapshots(Inputs(spark, tables_dir).app_crawls)
-    return dl.apply_snapshots(dl.empty_trends(spark), snapshots)
+    return dl.apply_snapshots(dl.empty_trends(spark), dl.listed_crawls(Inputs(spark, tables_dir).app_crawls))
 
 
 DOWNLOAD_MILESTONES_REPLAY_SQL = DOWNLOAD_MILESTONES_SQL
@@ -73,7 +72,7 @@ DOWNLOAD_MILESTONES_REPLAY_SQL = DOWNLOAD_MILESTONES_SQL
 def prune_delisted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trends of all crawls without the packages the catalog lists as delisted."""
     inputs = Inputs(spark, tables_dir)
-    trends = dl.download_milestones(dl.crawl_snapshots(inputs.app_crawls))
+    trends = dl.download_milestones(dl.listed_crawls(inputs.app_crawls))
     return dl.prune_delisted(trends, inputs.apps)
 
 
@@ -83,7 +82,7 @@ SELECT * FROM trends WHERE package_name NOT IN (SELECT packagename FROM apps WHE
 
 def milestone_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packages first reaching each milestone on each day, from the crawl trends."""
-    trends = dl.download_milestones(dl.crawl_snapshots(Inputs(spark, tables_dir).app_crawls))
+    trends = dl.download_milestones(dl.listed_crawls(Inputs(spark, tables_dir).app_crawls))
     return dl.milestone_day_counts(trends)
 
 
@@ -109,7 +108,7 @@ def hot_app_flags(spark: SparkSession, tables_dir: str, window_days: int = 7,
     own flag for comparison.
     """
     inputs = Inputs(spark, tables_dir)
-    snapshots = dl.crawl_snapshots(inputs.app_crawls)
+    snapshots = dl.listed_crawls(inputs.app_crawls)
     trends = dl.download_milestones(snapshots)
     bounds = snapshots.groupBy("package_name").agg(F.min("server_day").alias("first_seen"))
     last_day = snapshots.agg(F.max("server_day")).scalar()
