@@ -33,7 +33,7 @@ from tagscope.schemas import (
 from tagscope.sources.store import TableStore
 from tagscope.sources.tables import Inputs, stream_glob, table_path
 from tagscope.sources.workspace import run_folder
-from tagscope.streaming.sinks import touched, upsert, upsert_into
+from tagscope.streaming.sinks import read_partitioned, touched, upsert, upsert_into, upsert_partitions
 
 START = DEFAULT_CONFIG.start_day
 TODAY = DEFAULT_CONFIG.as_of_day
@@ -90,13 +90,28 @@ def counts_of(links: DataFrame, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
     )
 
 
-def _apply_link_batch(store: TableStore, updates: DataFrame, cfg: TagConfig) -> tuple[DataFrame, DataFrame]:
-    """Upsert link state and recount the (app, day) keys the batch touched; returns (links, counts)."""
-    links = upsert_into(store, "human_links", updates, ["target_id", "server_day", "node_id"], HUMAN_LINKS)
+def _links_path(store: TableStore) -> str:
+    return f"{store.root}/human_links"
+
+
+def _counts_path(store: TableStore) -> str:
+    return f"{store.root}/human_tag_counts"
+
+
+def _apply_link_batch(store: TableStore, updates: DataFrame, cfg: TagConfig) -> DataFrame:
+    """Upsert link state and recount the (app, day) keys the batch touched; returns the stored counts.
+
+    Both tables are partitioned by server day and only the days present in
+    the batch are rewritten.
+    """
+    spark = updates.sparkSession
+    upsert_partitions(updates, _links_path(store), ["target_id", "server_day", "node_id"], HUMAN_LINKS, "server_day")
     keys = updates.select("target_id", "server_day").distinct()
+    days = [r[0] for r in keys.select("server_day").distinct().collect()]
+    links = read_partitioned(spark, _links_path(store), HUMAN_LINKS).filter(F.col("server_day").isin(days))
     recount = counts_of(links.join(keys, ["target_id", "server_day"], "left_semi"), cfg)
-    counts = upsert_into(store, "human_tag_counts", recount, ["target_id", "server_day"], HUMAN_TAG_COUNTS)
-    return links, counts
+    upsert_partitions(recount, _counts_path(store), ["target_id", "server_day"], HUMAN_TAG_COUNTS, "server_day")
+    return read_partitioned(spark, _counts_path(store), HUMAN_TAG_COUNTS)
 
 
 def stream_human_tag_counts(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
@@ -106,10 +121,9 @@ def stream_human_tag_counts(spark: SparkSession, source: str, store: TableStore,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _apply_link_batch(store, batch, cfg)
-        store.commit()
 
     run_until_caught_up(updates, checkpoint, on_batch, "human_tag_counts")
-    return store.read("human_tag_counts", HUMAN_TAG_COUNTS)
+    return read_partitioned(spark, _counts_path(store), HUMAN_TAG_COUNTS)
 
 
 # --- admission and report -----------------------------------------------------------------------
@@ -129,7 +143,7 @@ def stream_tag_admission(spark: SparkSession, source: str, apps: DataFrame, stor
     updates = human_link_updates(read_stream(spark, source, "tlink", files_per_trigger), cfg)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _, counts = _apply_link_batch(store, batch, cfg)
+        counts = _apply_link_batch(store, batch, cfg)
         apps_touched = touched(batch, "target_id")
         candidate_counts = counts.join(apps_touched, "target_id", "left_semi")
         rows = tagging.qualifying_rows(candidate_counts, catalog, cfg)
@@ -164,12 +178,13 @@ def stream_app_day_funnel(spark: SparkSession, source: str, store: TableStore, c
     """Keep ``app_day_funnel`` current from a tracking stream; returns the stored table."""
     updates = funnel_updates(read_stream(spark, source, "tracking", files_per_trigger))
 
+    path = f"{store.root}/app_day_funnel"
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_into(store, "app_day_funnel", batch, ["app", "day"], APP_DAY_FUNNEL, partition_by="day")
-        store.commit()
+        upsert_partitions(batch, path, ["app", "day"], APP_DAY_FUNNEL, "day")
 
     run_until_caught_up(updates, checkpoint, on_batch, "app_day_funnel")
-    return store.read("app_day_funnel", APP_DAY_FUNNEL)
+    return read_partitioned(spark, path, APP_DAY_FUNNEL)
 
 
 def stream_seven_day_performance(spark: SparkSession, source: str, cohorts: DataFrame, store: TableStore,
