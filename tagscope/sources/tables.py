@@ -31,14 +31,44 @@ def stream_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def read_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Read an input table registered in the session catalog, checked against its schema."""
+    schema = INPUTS[name]
+    df = spark.table(f"{database}.{name}")
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str]) -> DataFrame:
+    """Read an input table from a live database over JDBC, cast to its schema.
+
+    Partitioned reads (``partitionColumn``, ``lowerBound``, ``upperBound``,
+    ``numPartitions`` in ``properties``) spread the scan over executors.
+    """
+    schema = INPUTS[name]
+    df = spark.read.jdbc(url, name, properties=properties)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """The input tables of one run, read lazily with explicit schemas."""
+    """The input tables of one run, read lazily with explicit schemas.
+
+    ``tables_dir`` is a folder of Parquet tables (``<name>.parquet``).  With
+    ``database`` set the tables come from the session catalog instead, and
+    with ``jdbc_url`` from a database over JDBC.
+    """
 
     spark: SparkSession
-    tables_dir: str
+    tables_dir: str | None = None
+    database: str | None = None
+    jdbc_url: str | None = None
+    jdbc_properties: tuple[tuple[str, str], ...] = ()
 
     def table(self, name: str) -> DataFrame:
+        if self.jdbc_url is not None:
+            return read_jdbc_table(self.spark, self.jdbc_url, name, dict(self.jdbc_properties))
+        if self.database is not None:
+            return read_catalog_table(self.spark, self.database, name)
         return read_table(self.spark, self.tables_dir, name)
 
     @property

@@ -32,8 +32,9 @@ def upsert_into(store: TableStore, table: str, updates: DataFrame, keys: list[st
 
 
 def touched(updates: DataFrame, column: str) -> DataFrame:
-    """Distinct values of ``column`` in a micro-batch: bounded by the batch, safe to broadcast."""
-    return F.broadcast(updates.select(column).distinct())
+    """Distinct values of ``column`` in a micro-batch (join strategy left to adaptive execution,
+    since a catch-up batch can be as large as the backlog)."""
+    return updates.select(column).distinct()
 
 
 def read_partitioned(spark, path: str, schema: StructType) -> DataFrame:

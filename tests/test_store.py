@@ -23,3 +23,13 @@ def test_commit_makes_versions_visible(spark, scratch):
     again = TableStore(spark, scratch)
     assert sorted(again.versions()) == ["t", "u"]
     assert [tuple(r) for r in again.read("u", SCHEMA).collect()] == [(3, None)]
+
+
+def test_inputs_from_the_session_catalog(spark, small_dir):
+    from tagscope.sources.tables import Inputs
+
+    spark.read.parquet(f"{small_dir}/apps.parquet").createOrReplaceGlobalTempView("apps")
+    from_catalog = Inputs(spark, database="global_temp").apps
+    from_dir = Inputs(spark, small_dir).apps
+    assert from_catalog.schema == from_dir.schema
+    assert sorted(map(tuple, from_catalog.collect())) == sorted(map(tuple, from_dir.collect()))
