@@ -37,6 +37,8 @@ from tagscope.streaming.sinks import read_partitioned, touched, upsert, upsert_i
 
 START = DEFAULT_CONFIG.start_day
 TODAY = DEFAULT_CONFIG.as_of_day
+# Buckets a hot app's tracking rows are spread over in the stream-static join.
+JOIN_SALTS = 16
 
 HUMAN_LINKS = struct("target_id BIGINT, server_day INT, node_id BIGINT, tagged_by STRING")
 HUMAN_TAG_COUNTS = struct("target_id BIGINT, server_day INT, date DATE, number_of_tags BIGINT, tagged_by STRING")
@@ -200,11 +202,19 @@ def stream_seven_day_performance(spark: SparkSession, source: str, cohorts: Data
     """
     cohort_rows = cohorts.filter(F.col("server_day") <= last_cohort).select("server_day", "package_name")
     stream = read_stream(spark, source, "tracking", files_per_trigger)
-    joined = stream.join(
-        cohort_rows,
-        (stream["app"] == cohort_rows["package_name"])
-        & (stream["day"] >= cohort_rows["server_day"] + 1)
-        & (stream["day"] <= cohort_rows["server_day"] + cfg.window_days),
+    # Adaptive skew handling does not apply to streaming plans, so the join is
+    # salted: tracking rows spread over JOIN_SALTS buckets by a hash of the row,
+    # and each cohort row is repeated once per bucket.  A hot app's rows then
+    # meet its cohort row in JOIN_SALTS tasks instead of one.
+    salted_stream = stream.withColumn("_salt", F.pmod(F.xxhash64(*stream.columns), F.lit(JOIN_SALTS)))
+    salted_cohorts = cohort_rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+    salted_cohorts = salted_cohorts.withColumn("_salt", F.col("_salt").cast("long"))
+    joined = salted_stream.join(
+        salted_cohorts,
+        (salted_stream["app"] == salted_cohorts["package_name"])
+        & (salted_stream["_salt"] == salted_cohorts["_salt"])
+        & (salted_stream["day"] >= salted_cohorts["server_day"] + 1)
+        & (salted_stream["day"] <= salted_cohorts["server_day"] + cfg.window_days),
         "inner",
     )
     sums = joined.groupBy("server_day", "package_name").agg(
