@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagscope.config import DEFAULT_CONFIG, TagConfig
-from tagscope.schemas import COUNTERS, COUNTERS_7D, EDITOR_TAGS
+from tagscope.schemas import COUNTERS, EDITOR_TAGS
 
 # Tracking counter feeding each funnel counter.
 TRACKING_COUNTER = {
@@ -162,7 +162,6 @@ def untracked_cohort_apps(tags: DataFrame, tracking: DataFrame, last_cohort: int
 
 
 __all__ = [
-    "COUNTERS_7D",
     "app_day_funnel",
     "daily_app_performance",
     "merge_performance",
