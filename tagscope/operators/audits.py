@@ -135,3 +135,60 @@ def flag_catalog_keys(apps: DataFrame) -> DataFrame:
         .when(F.col("_names") > 1, F.lit("duplicate_package"))
     )
     return joined.select(*apps.columns, reason.alias("reason"))
+
+
+def sheet_date(text: str | F.Column) -> F.Column:
+    """A spreadsheet date typed as ISO (``2026-06-21``) or ``M/D/YYYY``; anything else is NULL."""
+    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    return F.coalesce(
+        F.try_to_timestamp(t, F.lit("yyyy-MM-dd")),
+        F.try_to_timestamp(t, F.lit("M/d/yyyy")),
+    ).cast("date")
+
+
+def queue_to_admission_latency(queue: DataFrame, admitted: DataFrame) -> DataFrame:
+    """Per queued package name: times queued, first queue date, admission day and days in between.
+
+    Names compare exactly; NULL and empty names are skipped.  ``latency_days``
+    is the admission date minus the first parseable queue date (negative when
+    the package was queued after it was admitted), NULL when either is missing.
+    """
+    name = F.col("package_name")
+    queued = (
+        queue.filter(name.isNotNull() & (name != ""))
+        .groupBy("package_name")
+        .agg(F.count(F.lit(1)).alias("times_queued"), F.min(sheet_date("queued_on")).alias("first_queued_on"))
+    )
+    admissions = admitted.select("package_name", F.col("server_day").alias("admitted_day"), F.col("date").alias("_admitted"))
+    joined = queued.join(admissions, "package_name", "left")
+    return joined.select(
+        "package_name", "times_queued", "first_queued_on", "admitted_day",
+        F.datediff(F.col("_admitted"), F.col("first_queued_on")).alias("latency_days"),
+    )
+
+
+def crawl_status_drift(crawls: DataFrame, apps: DataFrame) -> DataFrame:
+    """Per crawl day: crawls, crawls of catalog packages, and status disagreements with the catalog.
+
+    ``status_differs`` counts crawls whose status and the catalog's are both
+    known and differ; the two delisted columns split the disagreements that
+    matter for listing (status 2 on one side only).  Crawls are first reduced
+    to (day, package, status) counts, so a package crawled many times a day
+    meets the catalog once per day and status.
+    """
+    per_status = crawls.groupBy("crawl_day", "packagename", "status").agg(F.count(F.lit(1)).alias("_n"))
+    catalog = apps.select("packagename", F.col("status").alias("_catalog_status"), F.lit(True).alias("_known"))
+    joined = per_status.join(catalog, "packagename", "left")
+    crawl, cat = F.col("status"), F.col("_catalog_status")
+    both = crawl.isNotNull() & cat.isNotNull()
+
+    def rows_where(cond):
+        return F.sum(F.when(cond, F.col("_n")).otherwise(0)).cast("bigint")
+
+    return joined.groupBy(F.col("crawl_day").cast("int").alias("server_day")).agg(
+        F.sum("_n").cast("bigint").alias("crawls"),
+        rows_where(F.col("_known").isNotNull()).alias("in_catalog"),
+        rows_where(both & (crawl != cat)).alias("status_differs"),
+        rows_where(both & (crawl == 2) & (cat != 2)).alias("delisted_in_crawl_only"),
+        rows_where(both & (crawl != 2) & (cat == 2)).alias("delisted_in_catalog_only"),
+    )

@@ -132,3 +132,24 @@ def hot_app_flags(spark: SparkSession, tables_dir: str, window_days: int = 7,
         F.when(F.col("last_milestone_day") > 0, F.col("last_milestone_day")).alias("last_milestone_day"),
         "catalog_hot",
     )
+
+
+def crawl_status_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl day: how often the crawled status disagrees with the catalog's current status."""
+    from tagscope.operators import audits
+
+    inputs = Inputs(spark, tables_dir)
+    return audits.crawl_status_drift(inputs.app_crawls, inputs.apps)
+
+
+CRAWL_STATUS_DRIFT_SQL = """
+SELECT CAST(c.crawl_day AS INTEGER) AS server_day, CAST(count(*) AS BIGINT) AS crawls,
+       CAST(count(a.packagename) AS BIGINT) AS in_catalog,
+       CAST(count(*) FILTER (WHERE c.status IS NOT NULL AND a.status IS NOT NULL AND c.status <> a.status) AS BIGINT)
+         AS status_differs,
+       CAST(count(*) FILTER (WHERE c.status = 2 AND a.status IS NOT NULL AND a.status <> 2) AS BIGINT)
+         AS delisted_in_crawl_only,
+       CAST(count(*) FILTER (WHERE c.status IS NOT NULL AND c.status <> 2 AND a.status = 2) AS BIGINT)
+         AS delisted_in_catalog_only
+FROM app_crawls c LEFT JOIN apps a ON a.packagename = c.packagename
+GROUP BY c.crawl_day"""

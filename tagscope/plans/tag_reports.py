@@ -257,3 +257,21 @@ SELECT tagged_by, CAST(count(*) AS BIGINT) AS reviews,
        CAST(count(*) FILTER (WHERE lower(trim(verdict)) = 'pass') AS DOUBLE)
          / nullif(count(*) FILTER (WHERE lower(trim(verdict)) IN ('pass', 'fail', 'redo')), 0) AS pass_rate
 FROM editor_tag_qa GROUP BY tagged_by"""
+
+
+def queue_to_admission_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast the editors' queue is worked: days from first queueing to admission, per package."""
+    inputs = Inputs(spark, tables_dir)
+    return audits.queue_to_admission_latency(inputs.editor_tag_queue, admissions(inputs, START, TODAY))
+
+
+QUEUE_TO_ADMISSION_LATENCY_SQL = f"""{ADMISSION_WITH},
+q AS (
+  SELECT package_name, CAST(count(*) AS BIGINT) AS times_queued,
+         min(coalesce(CAST(try_strptime(trim(queued_on), '%Y-%m-%d') AS DATE),
+                      CAST(try_strptime(trim(queued_on), '%m/%d/%Y') AS DATE))) AS first_queued_on
+  FROM editor_tag_queue WHERE package_name IS NOT NULL AND package_name <> ''
+  GROUP BY package_name)
+SELECT q.package_name, q.times_queued, q.first_queued_on, a.server_day AS admitted_day,
+       CAST(date_diff('day', q.first_queued_on, a.date) AS INTEGER) AS latency_days
+FROM q LEFT JOIN admitted a ON a.package_name = q.package_name"""

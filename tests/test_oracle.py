@@ -27,6 +27,8 @@ CASES = [
     (tags.editor_daily_tag_volume, tags.EDITOR_DAILY_TAG_VOLUME_SQL),
     (tags.never_admitted_tagged_apps, tags.NEVER_ADMITTED_TAGGED_APPS_SQL),
     (tags.editor_qa_summary, tags.EDITOR_QA_SUMMARY_SQL),
+    (tags.queue_to_admission_latency, tags.QUEUE_TO_ADMISSION_LATENCY_SQL),
+    (downloads.crawl_status_drift, downloads.CRAWL_STATUS_DRIFT_SQL),
     (performance.app_day_funnel, performance.APP_DAY_FUNNEL_SQL),
     (performance.daily_app_performance, performance.DAILY_APP_PERFORMANCE_SQL),
     (performance.seven_day_performance, performance.SEVEN_DAY_PERFORMANCE_SQL),
