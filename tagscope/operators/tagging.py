@@ -31,13 +31,19 @@ def human_links(tlink: DataFrame, start: int | None = None, end: int | None = No
     """Links made by human editors, optionally limited to server days ``[start, end)``.
 
     The day bounds are stated on the raw ``update_date`` so that they reach the
-    Parquet scan as pushed filters (and prune day partitions of an ingested table).
+    Parquet scan as pushed filters, and on the ``server_day`` partition column
+    when the links come from the ingested, day-partitioned table.
     """
     links = tlink.filter(is_human_author("updated_by"))
+    partitioned = "server_day" in tlink.columns
     if start is not None:
         links = links.filter(F.col("update_date") >= _day_start(start, cfg))
+        if partitioned:
+            links = links.filter(F.col("server_day") >= start)
     if end is not None:
         links = links.filter(F.col("update_date") < _day_start(end, cfg))
+        if partitioned:
+            links = links.filter(F.col("server_day") < end)
     return links
 
 

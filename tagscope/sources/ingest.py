@@ -3,7 +3,9 @@
 Every job reads with an explicit schema, splits rows that break the table's
 rules into a quarantine table (nothing vanishes), and writes the valid rows.
 Day-partitioned tables are written with dynamic partition overwrite, so
-loading a day range replaces exactly those days.
+loading a day range replaces exactly those days.  Tables land where
+``Inputs`` reads them (``<target>/<name>.parquet``), so a refresh over an
+ingested folder prunes tag-link and tracking partitions by day.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from tagscope.functions import server_day_of_date, week_start, date_of_server_da
 from tagscope.operators.audits import flag_catalog_keys
 from tagscope.operators.downloads import crawl_snapshots
 from tagscope.schemas import APPS, EDITOR_TAG_QA, EDITOR_TAG_QUEUE, TLINK, TRACKING
+from tagscope.sources.tables import read_table, table_path
 
 # Stand-in for NULL in sheet exports: an unquoted empty field reads as NULL
 # while a quoted empty field ("") stays an empty string.
@@ -54,9 +57,9 @@ def load_catalog(spark: SparkSession, source: str, schema: StructType = APPS) ->
 def catalog_ingest(spark: SparkSession, source: str, target: str, schema: StructType = APPS) -> DataFrame:
     """Write the valid catalog to ``target/catalog`` and the rest to ``target/catalog_quarantine``."""
     loaded = load_catalog(spark, source, schema)
-    loaded.valid.write.mode("overwrite").parquet(f"{target}/catalog")
-    loaded.quarantined.write.mode("overwrite").parquet(f"{target}/catalog_quarantine")
-    return spark.read.schema(schema).parquet(f"{target}/catalog")
+    loaded.valid.write.mode("overwrite").parquet(table_path(target, "apps"))
+    loaded.quarantined.write.mode("overwrite").parquet(f"{target}/apps_quarantine")
+    return spark.read.schema(schema).parquet(table_path(target, "apps"))
 
 
 def load_tag_links(spark: SparkSession, source: str, cfg: TagConfig = DEFAULT_CONFIG) -> Loaded:
@@ -76,9 +79,9 @@ def tag_link_ingest(spark: SparkSession, source: str, target: str, cfg: TagConfi
         valid = valid.filter(F.col("server_day") >= first_day)
     if end_day is not None:
         valid = valid.filter(F.col("server_day") < end_day)
-    _write_days(valid, f"{target}/tlink", "server_day")
+    _write_days(valid, table_path(target, "tlink"), "server_day")
     loaded.quarantined.write.mode("overwrite").parquet(f"{target}/tlink_quarantine")
-    return spark.read.parquet(f"{target}/tlink").select(*TLINK.fieldNames(), F.col("server_day").cast("int"))
+    return read_table(spark, target, "tlink")
 
 
 def load_tracking(spark: SparkSession, source: str, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -95,8 +98,8 @@ def tracking_ingest(spark: SparkSession, source: str, target: str, cfg: TagConfi
         rows = rows.filter(F.col("day") >= first_day)
     if last_day is not None:
         rows = rows.filter(F.col("day") <= last_day)
-    _write_days(rows, f"{target}/tracking", "day")
-    return spark.read.parquet(f"{target}/tracking").select(*TRACKING.fieldNames(), "week_start")
+    _write_days(rows, table_path(target, "tracking"), "day")
+    return spark.read.parquet(table_path(target, "tracking")).select(*TRACKING.fieldNames(), "week_start")
 
 
 def crawl_snapshot_ingest(spark: SparkSession, crawls: DataFrame, target: str) -> DataFrame:
@@ -133,9 +136,6 @@ def editor_sheets_ingest(spark: SparkSession, queue_paths: list[str] | str, qa_p
     """Load every queue sheet into one queue table and every QA sheet into one QA table."""
     queue = read_sheets(spark, queue_paths, EDITOR_TAG_QUEUE)
     qa = read_sheets(spark, qa_paths, EDITOR_TAG_QA)
-    queue.write.mode("overwrite").parquet(f"{target}/editor_tag_queue")
-    qa.write.mode("overwrite").parquet(f"{target}/editor_tag_qa")
-    return (
-        spark.read.schema(EDITOR_TAG_QUEUE).parquet(f"{target}/editor_tag_queue"),
-        spark.read.schema(EDITOR_TAG_QA).parquet(f"{target}/editor_tag_qa"),
-    )
+    queue.write.mode("overwrite").parquet(table_path(target, "editor_tag_queue"))
+    qa.write.mode("overwrite").parquet(table_path(target, "editor_tag_qa"))
+    return read_table(spark, target, "editor_tag_queue"), read_table(spark, target, "editor_tag_qa")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagscope.schemas import INPUTS
 
@@ -14,10 +14,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Day partition column an ingested table may carry beyond its schema.
+DAY_PARTITION = {"tlink": "server_day"}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read an input table with its explicit schema (no inference)."""
+    """Read an input table with its explicit schema (no inference).
+
+    A table written by the ingest jobs partitioned by day keeps that column,
+    so filters on it prune partitions.
+    """
     schema = INPUTS[name]
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.fieldNames())
+    df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    extra = [c for c in (DAY_PARTITION.get(name),) if c and c in df.columns]
+    return df.select(*schema.fieldNames(), *[F.col(c).cast("int").alias(c) for c in extra])
 
 
 def stream_glob(path: str) -> str:

@@ -42,3 +42,21 @@ def test_no_python_udfs_or_cartesian_products(spark, small_dir):
         plan = _plan(df)
         for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert forbidden not in plan
+
+
+def test_ingested_tables_feed_the_refresh_with_partition_pruning(spark, small_dir, scratch):
+    from tagscope.plans.refresh import admissions
+    from tagscope.sources import ingest
+    from tagscope.sources.tables import Inputs, table_path
+    from tests.conftest import rows_of
+
+    ingest.catalog_ingest(spark, table_path(small_dir, "apps"), scratch)
+    ingest.tag_link_ingest(spark, table_path(small_dir, "tlink"), scratch)
+    ingest.tracking_ingest(spark, table_path(small_dir, "tracking"), scratch)
+    ingested = admissions(Inputs(spark, scratch), 9700, 9710)
+    assert rows_of(ingested) == rows_of(admissions(Inputs(spark, small_dir), 9700, 9710))
+    plan = _plan(ingested)
+    partition_filters = " ".join(re.findall(r"PartitionFilters: \[([^\]]*)\]", plan))
+    assert "server_day" in partition_filters and ">= 9700" in partition_filters
+    tracking = Inputs(spark, scratch).tracking.filter("day >= 9701 AND day <= 9716")
+    assert "(day#" in " ".join(re.findall(r"PartitionFilters: \[([^\]]*)\]", _plan(tracking)))
