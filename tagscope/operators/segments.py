@@ -61,6 +61,7 @@ def segment_metrics(spark: SparkSession, tags: DataFrame, start: int, end: int,
     spine = day_calendar(spark, start, end, cfg).select(
         "server_day", "date", F.explode(F.array(*[F.lit(label) for label in labels])).alias("tag_segment")
     )
+    # Grouped by (day in range, label): at most (end - start) x labels rows, whatever the data size.
     joined = spine.join(F.broadcast(metrics), ["server_day", "tag_segment"], "left")
     return joined.select(
         F.col("server_day").cast("int").alias("server_day"),

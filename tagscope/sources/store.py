@@ -5,7 +5,9 @@ that reads it destroys the data.  Every write therefore goes to a new version
 folder, ``<root>/<table>/<version>``; a refresh becomes visible only when one
 row per table is appended to the commit log ``<root>/_commits`` (partitioned
 by a sequence number).  Readers take the highest sequence.  A run that fails
-before its commit leaves the previous tables in force.
+before its commit leaves the previous tables in force.  Old versions stay
+in place, so any earlier commit can be read (``as_of``) or made current again
+(``rollback``); removing versions nobody needs is left to the operator.
 """
 
 from __future__ import annotations
@@ -37,10 +39,12 @@ class TableStore:
             self._current = self._read_log()
         return self._current[0], dict(self._current[1])
 
-    def _read_log(self) -> tuple[int, dict[str, str]]:
+    def _read_log(self, seq: int | None = None) -> tuple[int, dict[str, str]]:
+        """The table versions of commit ``seq`` (the latest when None): a few rows, one per table."""
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
-            latest = log.filter(F.col("seq") == log.agg(F.max("seq")).scalar()).collect()
+            wanted = log.agg(F.max("seq")).scalar() if seq is None else F.lit(seq)
+            latest = log.filter(F.col("seq") == wanted).collect()
         except AnalysisException:
             return 0, {}
         if not latest:
@@ -55,9 +59,13 @@ class TableStore:
     def has(self, name: str) -> bool:
         return name in self.versions()
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        """The committed table, or an empty one with ``schema`` when never written."""
-        path = self.versions().get(name)
+    def read(self, name: str, schema: StructType, as_of: int | None = None) -> DataFrame:
+        """The committed table, or an empty one with ``schema`` when never written.
+
+        ``as_of`` reads the table as commit ``as_of`` left it: versions are
+        never overwritten, so every earlier refresh stays readable.
+        """
+        path = (self.versions() if as_of is None else self._read_log(as_of)[1]).get(name)
         if path is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -86,6 +94,14 @@ class TableStore:
         self._current = (seq + 1, current)
         return seq + 1
 
+    def rollback(self, seq: int) -> int:
+        """Make the tables of commit ``seq`` current again, as a new commit; returns its number."""
+        _, tables = self._read_log(seq)
+        if not tables:
+            raise ValueError(f"no commit {seq} in {self.root}")
+        self._staged = dict(tables)
+        return self.commit()
+
     def discard(self) -> None:
         """Forget staged versions (their folders stay, unreferenced)."""
         self._staged = {}

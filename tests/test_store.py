@@ -33,3 +33,16 @@ def test_inputs_from_the_session_catalog(spark, small_dir):
     from_dir = Inputs(spark, small_dir).apps
     assert from_catalog.schema == from_dir.schema
     assert sorted(map(tuple, from_catalog.collect())) == sorted(map(tuple, from_dir.collect()))
+
+
+def test_read_as_of_and_rollback(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.stage("t", spark.createDataFrame([(1, "first")], SCHEMA))
+    first = store.commit()
+    store.stage("t", spark.createDataFrame([(2, "second")], SCHEMA))
+    store.commit()
+    assert [r["v"] for r in store.read("t", SCHEMA).collect()] == ["second"]
+    assert [r["v"] for r in store.read("t", SCHEMA, as_of=first).collect()] == ["first"]
+    again = store.rollback(first)
+    assert again == first + 2
+    assert [r["v"] for r in TableStore(spark, scratch).read("t", SCHEMA).collect()] == ["first"]
