@@ -73,6 +73,29 @@ def human_tag_counts(tlink: DataFrame, start: int | None = None, end: int | None
     )
 
 
+def day_tag_counts(links: DataFrame, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distinct tags per (app, day) of already filtered human links, without the credited editor.
+
+    Only hash aggregation: the string minimum behind ``tagged_by`` would turn
+    both levels into sort-based aggregates over every link.
+    """
+    return links.groupBy("target_id", server_day_of_date("update_date", cfg).alias("server_day")).agg(
+        F.count_distinct("node_id").alias("number_of_tags")
+    )
+
+
+def credited_editors(links: DataFrame, keys: DataFrame, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The smallest human handle per (app, day) of ``keys``, aggregating only those app-days' links."""
+    days = links.select("target_id", server_day_of_date("update_date", cfg).alias("_day"), "updated_by")
+    wanted = keys.select("target_id", F.col("server_day").alias("_day"))
+    return (
+        days.join(wanted, ["target_id", "_day"], "left_semi")
+        .groupBy("target_id", "_day")
+        .agg(F.min("updated_by").alias("tagged_by"))
+        .withColumnRenamed("_day", "server_day")
+    )
+
+
 def qualifying_rows(counts: DataFrame, catalog: DataFrame, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
     """App-days meeting the admission thresholds, with every catalog column.
 
@@ -116,9 +139,8 @@ def editor_tags_rows(rows: DataFrame, cfg: TagConfig = DEFAULT_CONFIG) -> DataFr
     )
 
 
-def admit(qualifying: DataFrame, start: int, end: int, prior: DataFrame | None = None,
-          cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
-    """New ``editor_tags`` rows: each package once, on its earliest qualifying day in ``[start, end)``.
+def earliest_rows(qualifying: DataFrame, start: int, end: int, prior: DataFrame | None = None) -> DataFrame:
+    """Each package's earliest qualifying row in ``[start, end)``, packages of ``prior`` removed.
 
     The earliest day is picked *after* the thresholds, per package, and only
     then are packages already in ``prior`` removed; both orders give the same
@@ -133,7 +155,24 @@ def admit(qualifying: DataFrame, start: int, end: int, prior: DataFrame | None =
             "package_name",
             "left_anti",
         )
-    return editor_tags_rows(earliest, cfg)
+    return earliest
+
+
+def admit(qualifying: DataFrame, start: int, end: int, prior: DataFrame | None = None,
+          cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """New ``editor_tags`` rows: each package once, on its earliest qualifying day in ``[start, end)``.
+
+    ``qualifying`` carries each app-day's ``tagged_by``.
+    """
+    return editor_tags_rows(earliest_rows(qualifying, start, end, prior), cfg)
+
+
+def admit_from_links(links: DataFrame, catalog: DataFrame, start: int, end: int, prior: DataFrame | None = None,
+                     cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``admit`` from human links: counts by hash aggregation, editors credited only on admission days."""
+    earliest = earliest_rows(qualifying_rows(day_tag_counts(links, cfg), catalog, cfg), start, end, prior)
+    credited = credited_editors(links, earliest, cfg)
+    return editor_tags_rows(earliest.join(credited, ["target_id", "server_day"]), cfg)
 
 
 def editor_tag_report(tags: DataFrame, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -52,9 +52,8 @@ class ConsistencyError(RuntimeError):
 def admissions(inputs: Inputs, start: int, end: int, prior: DataFrame | None = None,
                cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
     """New ``editor_tags`` rows for qualifying days in ``[start, end)``, excluding ``prior`` packages."""
-    counts = tagging.human_tag_counts(inputs.tlink, start, end, cfg)
-    rows = tagging.qualifying_rows(counts, app_catalog(inputs.apps), cfg)
-    return tagging.admit(rows, start, end, prior, cfg)
+    links = tagging.human_links(inputs.tlink, start, end, cfg)
+    return tagging.admit_from_links(links, app_catalog(inputs.apps), start, end, prior, cfg)
 
 
 def stored_day_span(tags: DataFrame, start: int) -> tuple[int, int]:

@@ -90,3 +90,20 @@ def test_resume_day(spark):
     assert tagging.resume_day(empty, 9648).collect()[0][0] == 9648
     stored = b.tags(spark, [dict(server_day=9670, package_name="a"), dict(server_day=9677, package_name="b")])
     assert tagging.resume_day(stored, 9648).collect()[0][0] == 9678
+
+
+def test_admission_from_links_credits_the_admission_day(spark):
+    catalog = app_catalog(b.apps(spark, [dict(id=1, packagename="a"), dict(id=2, packagename="g", apptype="GAME"),
+                                        dict(id=3, packagename="late")]))
+    links = b.tlink(spark, [
+        (1, 1, D, "zed"), (1, 2, D, "bob"), (1, 3, D, "ann"), (1, 3, D, "ALGO_bulk"),
+        (1, 4, D + 1, "aaa"), (1, 5, D + 1, "aaa"), (1, 6, D + 1, "aaa"),
+        *[(2, n, D + 2, "ed_g") for n in range(12)], (2, 99, D + 2, None),
+        *[(3, n, D + 3, "Ed") for n in range(3)], (3, 1, D + 3, "ed"),
+    ])
+    human = tagging.human_links(links, D, D + 10)
+    via_links = tagging.admit_from_links(human, catalog, D, D + 10)
+    via_counts = tagging.admit(tagging.qualifying_rows(tagging.human_tag_counts(links, D, D + 10), catalog), D, D + 10)
+    assert sorted(map(tuple, via_links.collect())) == sorted(map(tuple, via_counts.collect()))
+    credited = {r["package_name"]: (r["server_day"], r["tagged_by"]) for r in via_links.collect()}
+    assert credited == {"a": (D, "ann"), "g": (D + 2, "ed_g"), "late": (D + 3, "Ed")}
