@@ -61,9 +61,11 @@ def _refreshed_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored segment metrics of the window after a daily run."""
+    """The segment metrics a daily run writes for every day of the window (six rows per day)."""
     store = refreshed_store(spark, tables_dir)
-    return refresh.segment_metrics_report(spark, store, START, TODAY)
+    return store.read("segment_metrics", SEGMENT_METRICS).filter(
+        (F.col("server_day") >= START) & (F.col("server_day") < TODAY)
+    )
 
 
 SEGMENT_METRICS_REPORT_SQL = f"""{REFRESHED_WITH},

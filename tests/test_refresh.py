@@ -83,3 +83,10 @@ def test_failed_checks_commit_nothing(spark, small_dir, one_run, tmp_path, monke
     with pytest.raises(refresh.ConsistencyError):
         refresh.daily_refresh(spark, Inputs(spark, small_dir), store, TODAY, START)
     assert _tables(TableStore(spark, str(tmp_path))) == before
+
+
+def test_segment_rebuild_job_replaces_days_with_equal_rows(spark, one_run):
+    before = _tables(one_run)["segment_metrics"]
+    rebuilt = refresh.segment_metrics_report(spark, one_run, START, TODAY)
+    assert rows_of(rebuilt) == before
+    assert _tables(one_run)["segment_metrics"] == before
