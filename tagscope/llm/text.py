@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, functions as F
 
 # A word is a run of anything but ASCII white space (space and 0x09 to 0x0D).
-WORD = r"[^\x20\x09-\x0D]+"
 _SPACES = np.array([0x20, *range(0x09, 0x0E)])
 # Texts are hashed in slices of about this many bytes, which bounds a task's working memory.
 SLICE_BYTES = 1 << 20
@@ -21,8 +20,9 @@ def letters_only(text: Column) -> Column:
 
 
 def count_words(text: Column) -> Column:
-    """Number of words of a text; 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    """Number of words of a text; 0 for NULL.  Each word with its white space shrinks to one letter."""
+    inner = F.trim(text, F.lit(bytes(_SPACES.tolist()).decode()))
+    return F.coalesce(F.length(F.regexp_replace(inner, r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", "w")), F.lit(0)).cast("long")
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tagscope.llm.text import mix
 from tagscope.sources.workspace import cut_lineage
 
 
@@ -47,8 +48,8 @@ def url_path(url: Column) -> Column:
 
 def _bits(one: np.ndarray, two: np.ndarray, size: int, hashes: int) -> np.ndarray:
     """The places of each key in a filter of ``size`` bits, one row for each of ``hashes``."""
-    step = two.astype(np.uint64) | np.uint64(1)
-    return np.stack([(one.astype(np.uint64) + np.uint64(k) * step) % np.uint64(size) for k in range(hashes)])
+    return np.stack([mix(one.astype(np.uint64) + np.uint64(k) * two.astype(np.uint64)) % np.uint64(size)
+                     for k in range(hashes)])
 
 
 def _holds(level: tuple[int, int, np.ndarray], one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -72,14 +73,17 @@ class Cascade:
         return listed
 
 
-def _hashes(key: Column, level: Column | int = 0) -> tuple[Column, Column]:
+def _hashes(key: Column) -> tuple[Column, Column]:
     return F.xxhash64(key), F.xxhash64(key, F.lit(97))
 
 
-def _filter(keys: DataFrame, count: int, false_positives: float) -> tuple[int, int, np.ndarray]:
-    """A Bloom filter of the hashed ``keys`` (one, two), gathered as words of 64 bits."""
-    size = max(64, math.ceil(count * -math.log(false_positives) / math.log(2) ** 2))
-    hashes = max(1, round(size / count * math.log(2)))
+def _filter(keys: DataFrame, count: int, false_positives: float, level: int) -> tuple[int, int, np.ndarray]:
+    """A Bloom filter of the hashed ``keys`` (one, two), gathered as words of 64 bits.
+
+    Each level is a little larger than it need be, so that no two put their keys in the same places.
+    """
+    needed = count * -math.log(false_positives) / math.log(2) ** 2
+    size, hashes = math.ceil(needed) + 64 + 2 * level + 1, max(1, round(-math.log2(false_positives)))
 
     @F.pandas_udf("array<long>")
     def places(one: pd.Series, two: pd.Series) -> pd.Series:
@@ -107,7 +111,7 @@ def build_cascade(universe: DataFrame, listed: DataFrame, false_positives: float
     levels: list[tuple[int, int, np.ndarray]] = []
     wanted = True  # each level stores what the last one is wrong about, listed and unlisted keys in turn
     while count := known.filter(F.col("listed") == wanted).count():
-        levels.append(_filter(known.filter(F.col("listed") == wanted), count, false_positives))
+        levels.append(_filter(known.filter(F.col("listed") == wanted), count, false_positives, len(levels)))
         if sum(x[2].nbytes for x in levels) > most_bytes:
             raise ValueError(f"the filters exceed {most_bytes} bytes; raise most_bytes if executors have the memory")
         caught = _test(known.sparkSession, Cascade(levels[-1:]))
