@@ -97,24 +97,23 @@ def fit_severity(docs: DataFrame, grades: DataFrame, sample_rows: int = 20_000,
     texts = docs.select("doc_id", "text").join(drawn, "doc_id")
     found = _features(texts, ["doc_id", "grade"]).cache()
     try:
-        rows = texts.select("doc_id", "grade").distinct().toPandas()
-        if rows["grade"].nunique() < 2:
+        rows = texts.select("doc_id", "grade").distinct().toArrow()
+        grade = rows["grade"].to_numpy().astype(np.int64)
+        if len(set(grade.tolist())) < 2:
             return SeverityModel({}, np.array([np.inf]))
-        mean = float(rows["grade"].mean())
         # How far the grades of the texts with a feature lie from the mean, in standard errors.
         told = found.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum("grade").alias("sum")).filter(
-            F.col("n") >= least_texts).withColumn("far", F.abs(F.col("sum") - F.col("n") * mean) / F.sqrt("n"))
+            F.col("n") >= least_texts).withColumn("far", F.abs(F.col("sum") - F.col("n") * float(grade.mean())) / F.sqrt("n"))
         names = [r["feature"] for r in told.orderBy(F.desc("far"), "feature").limit(
-            -(-len(rows) // texts_per_feature)).collect()]
-        place = {name: k for k, name in enumerate(names)}
-        chosen = docs.sparkSession.createDataFrame([(x,) for x in names], "feature string")
-        pairs = found.join(F.broadcast(chosen), "feature").select("doc_id", "feature").toPandas()
+            -(-len(grade) // texts_per_feature)).collect()]
+        chosen = docs.sparkSession.createDataFrame(list(enumerate(names)), "place int, feature string")
+        pairs = found.join(F.broadcast(chosen), "feature").select("doc_id", "place").toArrow()
     finally:
         found.unpersist()
-    at = {doc: k for k, doc in enumerate(rows["doc_id"])}
-    weights, thresholds = fit_ordinal(
-        pairs["doc_id"].map(at).to_numpy(np.int64), pairs["feature"].map(place).to_numpy(np.int64),
-        rows["grade"].to_numpy(np.int64), len(names))
+    ids = rows["doc_id"].to_numpy()
+    order = np.argsort(ids)
+    at = order[np.searchsorted(ids, pairs["doc_id"].to_numpy(), sorter=order)]
+    weights, thresholds = fit_ordinal(at, pairs["place"].to_numpy(), grade, len(names))
     return SeverityModel({name: float(w) for name, w in zip(names, weights) if abs(w) > 1e-3}, thresholds)
 
 
