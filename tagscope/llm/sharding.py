@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tagscope.llm.text import mix
 
 CELL_ROWS = 1 << 17
-BLOCK_ROWS = 1 << 16  # rows of a shard that one task puts in order
+BLOCK_ROWS = 1 << 13  # rows of a shard that one task puts in order
 # Rows dealt to equal shares of all shards at a time; the exact draw works below 10^9.
 STRATUM_ROWS = 900_000_000
 

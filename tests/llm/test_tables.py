@@ -18,7 +18,7 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     dice = np.random.default_rng(5)
     rows = [(k, dice.normal(size=6).round(1).tolist()) for k in range(200)]
     rows += [(k, [0.5] * 6) for k in range(200, 260)]  # copies: ties everywhere
-    rows += [(300, None), (301, [1.0, None, 0, 0, 0, 0]), (302, [float("nan")] * 6), (303, [float("inf")] * 6), (None, [1.0] * 6)]
+    rows += [(300, None), (301, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (302, [float("nan")] * 6), (303, [float("inf")] * 6), (None, [1.0] * 6)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     vectors = table.select("vec_id", vector_search.scaled(F.col("embedding")).alias("vector"))
     found = vector_search.top_k(vectors, F.col("vec_id") % 10 == 0, 5).collect()
