@@ -69,19 +69,18 @@ def editor_daily_tag_volume(tlink: DataFrame, cfg: TagConfig = DEFAULT_CONFIG) -
     )
 
 
-def approx_editor_tag_volume(tlink: DataFrame, rsd: float = 0.01, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Like ``editor_daily_tag_volume`` with HyperLogLog++ estimates: one shuffle of sketches.
+def approx_editor_tag_volume(tlink: DataFrame, log2_size: int = 14, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Like ``editor_daily_tag_volume`` with HyperLogLog sketches: one shuffle, whose rows do not grow.
 
-    With a relative standard deviation of 1% the 5% error budget sits five
-    standard deviations out; small groups are counted exactly by the sketch.
+    Sketches with 2^14 places err by about 0.8 % (one standard deviation) and stay sparse, and near
+    exact, while a group is small.
     """
     links = human_links(tlink, cfg=cfg)
     return links.groupBy(
         server_day_of_date("update_date", cfg).alias("server_day"), "updated_by"
     ).agg(
-        F.greatest(F.approx_count_distinct(F.xxhash64("target_id", "node_id"), rsd), F.lit(1))
-        .cast("bigint").alias("links"),
-        F.greatest(F.approx_count_distinct("target_id", rsd), F.lit(1)).cast("bigint").alias("apps"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("target_id", "node_id"), log2_size)).alias("links"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("target_id", log2_size)).alias("apps"),
     )
 
 

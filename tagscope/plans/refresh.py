@@ -191,35 +191,31 @@ def daily_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, today:
     only depend on the staged ``editor_tags``.
     """
     start = cfg.start_day if start is None else start
-    with ThreadPoolExecutor(max_workers=3, thread_name_prefix="tagscope-refresh") as pool:
-        trends_written = pool.submit(_stage_trends, store, inputs, today, cfg, prune_delisted)
-
-        prior = store.read("editor_tags", EDITOR_TAGS)
-        refreshed = refresh_editor_tags(spark, inputs, prior, start, today, cfg)
-        store.stage("editor_tags", refreshed.tags)
-        tags = store.staged("editor_tags", EDITOR_TAGS)
-
-        first_changed = refreshed.resume
-        if refreshed.measured is not None:
-            first_changed = min(first_changed, refreshed.measured[0])
-        report_written = pool.submit(_stage_report, spark, store, tags, first_changed, today, cfg)
-        metrics_written = pool.submit(
-            _stage_metrics, spark, store, tags, first_changed, refreshed.first_day, today, cfg
+    with store.transaction():
+        with ThreadPoolExecutor(max_workers=3, thread_name_prefix="tagscope-refresh") as pool:
+            trends_written = pool.submit(_stage_trends, store, inputs, today, cfg, prune_delisted)
+
+            prior = store.read("editor_tags", EDITOR_TAGS)
+            refreshed = refresh_editor_tags(spark, inputs, prior, start, today, cfg)
+            store.stage("editor_tags", refreshed.tags)
+            tags = store.staged("editor_tags", EDITOR_TAGS)
+
+            first_changed = refreshed.resume
+            if refreshed.measured is not None:
+                first_changed = min(first_changed, refreshed.measured[0])
+            report_written = pool.submit(_stage_report, spark, store, tags, first_changed, today, cfg)
+            metrics_written = pool.submit(
+                _stage_metrics, spark, store, tags, first_changed, refreshed.first_day, today, cfg
+            )
+            for written in (trends_written, report_written, metrics_written):
+                written.result()
+
+        checks = consistency_checks(
+            tags,
+            store.staged("editor_tag_report", EDITOR_TAG_REPORT),
+            store.staged("segment_metrics", SEGMENT_METRICS),
         )
-        for written in (trends_written, report_written, metrics_written):
-            written.result()
-
-    checks = consistency_checks(
-        tags,
-        store.staged("editor_tag_report", EDITOR_TAG_REPORT),
-        store.staged("segment_metrics", SEGMENT_METRICS),
-    )
-    try:
         _require_consistent(checks)
-    except ConsistencyError:
-        store.discard()
-        raise
-    store.commit()
     return store.read("editor_tags", EDITOR_TAGS)
 
 
@@ -274,13 +270,13 @@ def tag_ingest_catchup(spark: SparkSession, inputs: Inputs, store: TableStore, t
     start = cfg.start_day if start is None else start
     prior = store.read("editor_tags", EDITOR_TAGS)
     tags, resume = catch_up(inputs, prior, start, today, cfg)
-    store.stage("editor_tags", tags)
-    tags = store.staged("editor_tags", EDITOR_TAGS)
-    stored_report = store.read("editor_tag_report", EDITOR_TAG_REPORT)
-    days = _days_frame(spark, resume, today)
-    report = rebuild_by_day(stored_report, tagging.editor_tag_report(tags, cfg), days)
-    store.stage("editor_tag_report", report)
-    store.commit()
+    with store.transaction():
+        store.stage("editor_tags", tags)
+        tags = store.staged("editor_tags", EDITOR_TAGS)
+        stored_report = store.read("editor_tag_report", EDITOR_TAG_REPORT)
+        days = _days_frame(spark, resume, today)
+        report = rebuild_by_day(stored_report, tagging.editor_tag_report(tags, cfg), days)
+        store.stage("editor_tag_report", report)
     return store.read("editor_tag_report", EDITOR_TAG_REPORT).filter(
         (F.col("server_day") >= resume) & (F.col("server_day") < today)
     )
@@ -291,8 +287,8 @@ def tag_performance_backfill(spark: SparkSession, inputs: Inputs, store: TableSt
     """The measuring half: measure the pending cohorts and upsert the counters into ``editor_tags``."""
     tags = store.read("editor_tags", EDITOR_TAGS)
     measured, _ = measure(spark, tags, inputs.tracking, today, cfg)
-    store.stage("editor_tags", measured)
-    store.commit()
+    with store.transaction():
+        store.stage("editor_tags", measured)
     return store.read("editor_tags", EDITOR_TAGS)
 
 
@@ -300,12 +296,12 @@ def download_trends_refresh(spark: SparkSession, inputs: Inputs, store: TableSto
                             cfg: TagConfig = DEFAULT_CONFIG, prune_delisted: bool = False) -> DataFrame:
     """The trends half: keep yesterday's catalog snapshot, register new packages and stamp milestones."""
     snapshot = dl.download_snapshot(inputs.apps, today - 1)
-    store.stage("download_snapshots", snapshot, partition_by="server_day")
-    trends = dl.apply_snapshots(store.read("download_trends", DOWNLOAD_TRENDS), snapshot, cfg)
-    if prune_delisted:
-        trends = dl.prune_delisted(trends, inputs.apps)
-    store.stage("download_trends", trends)
-    store.commit()
+    with store.transaction():
+        store.stage_days("download_snapshots", snapshot)
+        trends = dl.apply_snapshots(store.read("download_trends", DOWNLOAD_TRENDS), snapshot, cfg)
+        if prune_delisted:
+            trends = dl.prune_delisted(trends, inputs.apps)
+        store.stage("download_trends", trends)
     return store.read("download_trends", DOWNLOAD_TRENDS)
 
 
@@ -316,8 +312,8 @@ def segment_metrics_report(spark: SparkSession, store: TableStore, start: int, t
     stored = store.read("segment_metrics", SEGMENT_METRICS)
     days = _days_frame(spark, start, today)
     metrics = rebuild_by_day(stored, segments.segment_metrics(spark, tags, start, today, cfg=cfg), days)
-    store.stage("segment_metrics", metrics)
-    store.commit()
+    with store.transaction():
+        store.stage("segment_metrics", metrics)
     return store.read("segment_metrics", SEGMENT_METRICS).filter(
         (F.col("server_day") >= start) & (F.col("server_day") < today)
     )
@@ -328,6 +324,6 @@ def editor_tags_incremental(spark: SparkSession, inputs: Inputs, store: TableSto
     """Append admissions from the resume day through yesterday to the stored ``editor_tags``."""
     start = cfg.start_day if start is None else start
     tags, _ = catch_up(inputs, store.read("editor_tags", EDITOR_TAGS), start, today, cfg)
-    store.stage("editor_tags", tags)
-    store.commit()
+    with store.transaction():
+        store.stage("editor_tags", tags)
     return store.read("editor_tags", EDITOR_TAGS)

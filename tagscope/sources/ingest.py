@@ -80,7 +80,8 @@ def tag_link_ingest(spark: SparkSession, source: str, target: str, cfg: TagConfi
     if end_day is not None:
         valid = valid.filter(F.col("server_day") < end_day)
     _write_days(valid, table_path(target, "tlink"), "server_day")
-    loaded.quarantined.write.mode("overwrite").parquet(f"{target}/tlink_quarantine")
+    # Each extract has its own partition: loading it again replaces its rows and no others.
+    _write_days(loaded.quarantined.withColumn("extract", F.lit(source)), f"{target}/tlink_quarantine", "extract")
     return read_table(spark, target, "tlink")
 
 
@@ -116,10 +117,12 @@ def read_sheets(spark: SparkSession, paths: list[str] | str, schema: StructType)
     ``paths`` are files or folders (read recursively, one file per sheet).
     Quoted fields may hold commas, doubled quotes and line breaks.  An
     unquoted empty field is NULL; a quoted empty field is an empty string.
+    A sheet whose header differs from ``schema`` in names or order is an error.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')

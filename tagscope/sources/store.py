@@ -13,6 +13,8 @@ in place, so any earlier commit can be read (``as_of``) or made current again
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -84,12 +86,47 @@ class TableStore:
         """Read back a staged version before it is committed."""
         return self.spark.read.schema(schema).parquet(self._staged[name]).select(*schema.fieldNames())
 
+    def stage_days(self, name: str, df: DataFrame, day: str = "server_day") -> None:
+        """Stage rows that replace whole days of table ``name``; its other days stay as they are.
+
+        Only the day numbers in ``df`` reach the driver.
+        """
+        path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
+        df.withColumn("part_day", F.col(day)).hint("rebalance", "part_day").write.partitionBy("part_day").parquet(path)
+        try:
+            days = self.spark.read.parquet(path).select("part_day").distinct().collect()
+        except AnalysisException:  # no rows, so no files
+            days = []
+        self._staged |= {f"{name}/{row[0]}": f"{path}/part_day={row[0]}" for row in days}
+
+    def read_days(self, name: str, schema: StructType, days: list[int] | None = None) -> DataFrame:
+        """The committed rows of a table staged by day: of ``days``, or of all there are."""
+        wanted = None if days is None else {f"{name}/{day}" for day in days}
+        paths = [path for table, path in self.versions().items()
+                 if table.startswith(f"{name}/") and (wanted is None or table in wanted)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Commit what the block stages; after any failure in it, forget all of it."""
+        self.discard()
+        try:
+            yield
+            self.commit()
+        finally:
+            self.discard()
+
     def commit(self) -> int:
-        """Make every staged version current at once; returns the new sequence number."""
+        """Make every staged version current at once; returns the new sequence number.
+
+        The whole commit is one file, so readers see all of it or nothing.
+        """
         seq, current = self._latest()
         current.update(self._staged)
         rows = [(name, path, seq + 1) for name, path in sorted(current.items())]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).write.mode("append").partitionBy("seq").parquet(self._log)
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").partitionBy("seq").parquet(self._log)
         self._staged = {}
         self._current = (seq + 1, current)
         return seq + 1

@@ -9,8 +9,7 @@ stream's checkpoint plus this sink give exactly-once results.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tagscope.sources.store import TableStore
@@ -38,33 +37,21 @@ def touched(updates: DataFrame, column: str) -> DataFrame:
 
 
 def read_partitioned(spark, path: str, schema: StructType) -> DataFrame:
-    """A day-partitioned result table, or an empty one before its first write."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """A result table kept by day, or an empty one before its first write."""
+    return TableStore(spark, path).read_days("days", schema)
 
 
 def upsert_partitions(updates: DataFrame, path: str, keys: list[str], schema: StructType, partition: str) -> None:
-    """Replace the rows of the updated keys, rewriting only the partitions the batch touched.
+    """Replace the rows of the updated keys, rewriting only the days the batch touched.
 
-    For result tables that grow with the data (one row per app and day),
-    where rewriting the whole table per micro-batch would not scale.  The
-    touched partition values (bounded by the days present in one batch) come
-    to the driver and prune the read of the current rows; the merged rows go
-    to a staging folder first, because a plan must not overwrite what it
-    reads, and are then swapped in with dynamic partition overwrite.
-    Replaying a batch rewrites the same partitions with the same rows.
+    For result tables that grow with the data (one row per app and day), where rewriting the whole table
+    per micro-batch would not scale.  The days of the batch come to the driver and prune the read of the
+    current rows.  Rewritten days are new versions that one commit makes current together, so a job that
+    dies at any point leaves the last committed rows, and replaying its batch gives the same table.
     """
-    spark = updates.sparkSession
     days = [r[0] for r in updates.select(partition).distinct().collect()]
-    if not days:
-        return
-    current = read_partitioned(spark, path, schema).filter(F.col(partition).isin(days))
-    merged = upsert(current, updates, keys, schema)
-    staging = f"{path.rstrip('/')}_staging"
-    # One well-sized file per partition; adaptive execution splits a hot partition.
-    merged.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
-    (spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    if days:
+        store = TableStore(updates.sparkSession, path)
+        merged = upsert(store.read_days("days", schema, days), updates, keys, schema)
+        with store.transaction():
+            store.stage_days("days", merged, partition)
