@@ -27,7 +27,7 @@ from tagscope.llm.text import hash_words, mix, shingles, slices, utf8
 from tagscope.sources.workspace import cut_lineage
 
 PLACES = 64  # minwise tokens in a sketch
-SMALL_NODE = 512  # documents that a node compares without branching again
+SMALL_NODE = 64  # documents that a node compares without branching again
 MAX_DEPTH = 4
 BLOCK_SKETCHES = 50_000  # sketches compared in one task
 BLOCK_SHINGLES = 4_000_000  # shingles compared in one task
