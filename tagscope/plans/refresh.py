@@ -83,6 +83,14 @@ def measure(spark: SparkSession, tags: DataFrame, tracking: DataFrame, today: in
     return performance.merge_performance(tags, sums), (lo, hi)
 
 
+def current_tags(inputs: Inputs, start: int, today: int, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The ``editor_tags`` that a first daily run would store, as one lazy plan that writes nothing."""
+    tags = enrichment.pie_flags(admissions(inputs, start, today, cfg=cfg), inputs.editor_tag_queue, start)
+    tags = enrichment.store_status(tags, inputs.apps)
+    sums = performance.seven_day_performance(tags, inputs.tracking, start, cfg.last_mature_day(today), cfg)
+    return performance.merge_performance(tags, sums)
+
+
 @dataclass
 class RefreshedTags:
     """``editor_tags`` after tagging, enrichment and measuring, with what changed."""

@@ -2,7 +2,8 @@
 
 ``daily_refresh`` runs the job from empty state into a fresh store under the
 session's checkpoint folder and returns the committed ``editor_tags``; the
-cohort and segment reports are computed from that table.
+cohort and segment reports compute the same rows in their own plans and write
+nothing.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagscope.config import DEFAULT_CONFIG
-from tagscope.operators import cohorts, performance
+from tagscope.operators import cohorts, performance, segments
 from tagscope.plans import refresh
 from tagscope.plans.sql_fragments import REFRESHED_WITH
 from tagscope.schemas import EDITOR_TAG_REPORT, EDITOR_TAGS, SEGMENT_METRICS
@@ -57,15 +58,12 @@ def full_history_rebuild(spark: SparkSession, tables_dir: str, today: int = TODA
 
 
 def _refreshed_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_refresh(spark, tables_dir)
+    return refresh.current_tags(Inputs(spark, tables_dir), START, TODAY)
 
 
 def segment_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The segment metrics a daily run writes for every day of the window (six rows per day)."""
-    store = refreshed_store(spark, tables_dir)
-    return store.read("segment_metrics", SEGMENT_METRICS).filter(
-        (F.col("server_day") >= START) & (F.col("server_day") < TODAY)
-    )
+    """Six segment metrics of every day of the window, as a daily run would write them."""
+    return segments.segment_metrics(spark, _refreshed_tags(spark, tables_dir), START, TODAY)
 
 
 SEGMENT_METRICS_REPORT_SQL = f"""{REFRESHED_WITH},
@@ -93,10 +91,7 @@ LEFT JOIN agg a ON a.server_day = d.server_day AND a.tag_segment = l.tag_segment
 
 
 def _segment(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    store = refreshed_store(spark, tables_dir)
-    return store.read("segment_metrics", SEGMENT_METRICS).filter(
-        (F.col("tag_segment") == label) & (F.col("server_day") >= START) & (F.col("server_day") < TODAY)
-    )
+    return segment_metrics_report(spark, tables_dir).filter(F.col("tag_segment") == label)
 
 
 def _segment_sql(label: str) -> str:

@@ -10,6 +10,7 @@ for checking.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from tagscope.config import DEFAULT_CONFIG
 from tagscope.operators import audits, enrichment, tagging
@@ -22,7 +23,10 @@ from tagscope.plans.sql_fragments import (
     QUALIFIED_CTE,
     lower_bound_sql,
 )
+from tagscope.schemas import EDITOR_TAG_REPORT, EDITOR_TAGS
+from tagscope.sources.store import TableStore
 from tagscope.sources.tables import Inputs
+from tagscope.sources.workspace import run_folder
 
 START = DEFAULT_CONFIG.start_day
 TODAY = DEFAULT_CONFIG.as_of_day
@@ -82,7 +86,16 @@ EDITOR_TAGS_ADMISSION_SQL = f"{ADMISSION_WITH} SELECT * FROM admitted"
 
 def editor_tag_report(spark: SparkSession, tables_dir: str, start: int = START, today: int = TODAY) -> DataFrame:
     """Per day and editor, the apps admitted in ``[start, today)`` by type and rating band."""
-    return tagging.editor_tag_report(admissions(Inputs(spark, tables_dir), start, today))
+    return _stored(spark, "editor_tag_report",
+                   tagging.editor_tag_report(admissions(Inputs(spark, tables_dir), start, today)), EDITOR_TAG_REPORT)
+
+
+def _stored(spark: SparkSession, name: str, rows: DataFrame, schema: StructType) -> DataFrame:
+    """Store ``rows`` by day, replacing those days of table ``name``, and read the table back."""
+    store = TableStore(spark, run_folder(spark, name))
+    with store.transaction():
+        store.stage_days(name, rows)
+    return store.read_days(name, schema)
 
 
 EDITOR_TAG_REPORT_SQL = f"""{ADMISSION_WITH}
@@ -138,7 +151,7 @@ def editor_tags_enrichment(spark: SparkSession, tables_dir: str, since: int = FL
     """Both enrichments of the admitted apps: queue flags from ``since`` on, and delisting."""
     inputs = Inputs(spark, tables_dir)
     tags = enrichment.pie_flags(admissions(inputs, START, TODAY), inputs.editor_tag_queue, since)
-    return enrichment.store_status(tags, inputs.apps)
+    return _stored(spark, "editor_tags", enrichment.store_status(tags, inputs.apps), EDITOR_TAGS)
 
 
 EDITOR_TAGS_ENRICHMENT_SQL = (

@@ -46,3 +46,38 @@ def test_read_as_of_and_rollback(spark, scratch):
     again = store.rollback(first)
     assert again == first + 2
     assert [r["v"] for r in TableStore(spark, scratch).read("t", SCHEMA).collect()] == ["first"]
+
+
+def test_a_failed_block_stages_nothing(spark, scratch):
+    store = TableStore(spark, scratch)
+    try:
+        with store.transaction():
+            store.stage("t", spark.createDataFrame([(1, "half")], SCHEMA))
+            raise RuntimeError("stopped")
+    except RuntimeError:
+        pass
+    with store.transaction():
+        store.stage("u", spark.createDataFrame([(2, "b")], SCHEMA))
+    assert sorted(TableStore(spark, scratch).versions()) == ["u"]
+
+
+def test_days_are_replaced_one_by_one(spark, scratch):
+    store = TableStore(spark, scratch)
+    for rows in ([(1, "a"), (1, "b"), (2, "c")], [(2, "d")], []):
+        with store.transaction():
+            store.stage_days("t", spark.createDataFrame(rows, SCHEMA), "k")
+    again = TableStore(spark, scratch)
+    assert sorted(map(tuple, again.read_days("t", SCHEMA).collect())) == [(1, "a"), (1, "b"), (2, "d")]
+    assert [r["v"] for r in again.read_days("t", SCHEMA, [2]).collect()] == ["d"]
+    assert again.read_days("other", SCHEMA).count() == 0
+
+
+def test_quarantined_links_of_every_extract_stay(spark, scratch):
+    """Made-up links: each of two extracts has one row without a tag."""
+    from tagscope.sources.ingest import tag_link_ingest
+    from tests import builders as b
+
+    for name in ("one", "two", "one"):
+        b.tlink(spark, [(1, 5, 9700, "ed_a"), (2, None, 9700, "ed_a")]).write.mode("overwrite").parquet(f"{scratch}/{name}")
+        tag_link_ingest(spark, f"{scratch}/{name}", f"{scratch}/tables")
+    assert spark.read.parquet(f"{scratch}/tables/tlink_quarantine").count() == 2
