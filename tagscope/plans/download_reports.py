@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagscope.config import DEFAULT_CONFIG
 from tagscope.operators import downloads as dl
+from tagscope.plans.refresh import admissions
 from tagscope.plans.sql_fragments import CRAWL_SNAPSHOTS_CTE, lower_bound_sql, milestones_from
-from tagscope.schemas import DOWNLOAD_TRENDS
+from tagscope.schemas import DOWNLOAD_TRENDS, EDITOR_TAGS
 from tagscope.sources.ingest import crawl_snapshot_ingest
 from tagscope.sources.store import TableStore
 from tagscope.sources.tables import Inputs
@@ -96,42 +97,28 @@ MILESTONE_DAY_COUNTS_SQL = (
 )
 
 
-def hot_app_flags(spark: SparkSession, tables_dir: str, window_days: int = 7,
-                  min_new_milestones: int = 1) -> DataFrame:
-    """Hot flag per listed catalog app, derived from its download trends.
+def hot_app_flags(spark: SparkSession, tables_dir: str, start: int = DEFAULT_CONFIG.start_day,
+                  today: int = TODAY, window_days: int = 7) -> DataFrame:
+    """Hot flag of every admitted app, derived from its download trends and written into ``editor_tags``.
 
-    An app is hot when it reached at least ``min_new_milestones`` new
-    download milestones in the ``window_days`` days up to the last crawl day,
-    i.e. its downloads are climbing now.  Packages that were already at a
-    bracket when first crawled count from that day, so the first crawl day
-    itself is not credited as growth.  ``catalog_hot`` shows the catalog's
-    own flag for comparison.
+    An app is hot when it was first seen at some download milestone in the ``window_days`` days before
+    ``today``.  Apps that were never crawled are not hot.  ``catalog_hot`` shows the catalog's own flag
+    for comparison.
     """
     inputs = Inputs(spark, tables_dir)
-    snapshots = dl.listed_crawls(inputs.app_crawls)
-    trends = dl.download_milestones(snapshots)
-    bounds = snapshots.groupBy("package_name").agg(F.min("server_day").alias("first_seen"))
-    last_day = snapshots.agg(F.max("server_day")).scalar()
-    stamps = [F.col(f"m_{m}") for m in DEFAULT_CONFIG.milestones]
-    recent = sum(
-        ((d > F.col("first_seen")) & (d > last_day - window_days)).cast("int") for d in stamps
-    )
-    listed = inputs.apps.filter(F.col("status").isNotNull() & (F.col("status") != 2)).select(
-        F.col("packagename").alias("package_name"), F.coalesce(F.col("hot"), F.lit(0)).alias("catalog_hot")
-    )
-    flagged = trends.join(bounds, "package_name").select(
-        "package_name",
-        F.greatest(*stamps).alias("last_milestone_day"),
-        recent.alias("recent_milestones"),
-        (recent >= min_new_milestones).cast("int").alias("hot"),
-    )
-    return listed.join(flagged, "package_name", "left").select(
-        "package_name",
-        F.coalesce(F.col("hot"), F.lit(0)).alias("hot"),
-        F.coalesce(F.col("recent_milestones"), F.lit(0)).alias("recent_milestones"),
-        F.when(F.col("last_milestone_day") > 0, F.col("last_milestone_day")).alias("last_milestone_day"),
-        "catalog_hot",
-    )
+    trends = dl.download_milestones(dl.listed_crawls(inputs.app_crawls))
+    recent = F.lit(False)
+    for m in DEFAULT_CONFIG.milestones:
+        recent = recent | F.col(f"m_{m}").between(today - window_days, today - 1)
+    admitted = admissions(inputs, start, today)
+    hot = trends.filter(recent).select("package_name", F.lit(1).alias("_hot"))
+    flagged = admitted.join(hot, "package_name", "left").withColumn("hot", F.coalesce("_hot", F.lit(0)))
+    store = TableStore(spark, run_folder(spark, "hot"))
+    with store.transaction():
+        store.stage("editor_tags", flagged.select(*EDITOR_TAGS.fieldNames()))
+    catalog = inputs.apps.select(F.col("packagename").alias("package_name"), F.coalesce("hot", F.lit(0)).alias("catalog_hot"))
+    return store.read("editor_tags", EDITOR_TAGS).join(catalog, "package_name").select(
+        "package_name", "server_day", "hot", "catalog_hot")
 
 
 def crawl_status_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,26 +75,20 @@ def test_publication_dates_come_from_the_catalog(spark):
 
 
 def test_hot_flags_brute_force(spark, small_dir):
+    from tagscope.functions import download_lower_bound  # parse with the same rule, then brute force in Python
+
     out = {r["package_name"]: r for r in download_reports.hot_app_flags(spark, small_dir).collect()}
     inputs = Inputs(spark, small_dir)
-    crawls = inputs.app_crawls.collect()
-    listed_apps = {r["packagename"] for r in inputs.apps.collect() if r["status"] is not None and r["status"] != 2}
-    assert set(out) == listed_apps
-    from tagscope.functions import download_lower_bound  # parse with the same rule, then brute force in Python
-    parsed = {(r[0], r[1], r[2]) for r in inputs.app_crawls.filter(F.col("status").isNotNull() & (F.col("status") != 2))
-              .select("crawl_day", "packagename", download_lower_bound("downloadcounttext")).collect()}
-    last_day = max(d for d, _, _ in parsed)
+    admitted = {r["package_name"]: r["server_day"] for r in admissions(inputs, 9648, 9732).collect()}
+    assert {name: r["server_day"] for name, r in out.items()} == admitted
     milestones = (500, 1000, 5000, 10000, 50000, 100000, 500000, 1000000, 5000000, 10000000)
-    for pkg in listed_apps:
-        days = [(d, v) for d, p, v in parsed if p == pkg]
-        if not days:
-            assert out[pkg]["hot"] == 0
-            continue
-        first_seen = min(d for d, _ in days)
-        stamps = [min((d for d, v in days if v == m), default=0) for m in milestones]
-        recent = sum(1 for s in stamps if s > first_seen and s > last_day - 7)
-        assert out[pkg]["recent_milestones"] == recent and out[pkg]["hot"] == int(recent >= 1)
-    assert len(crawls) > 0
+    first = {}
+    for day, name, value in inputs.app_crawls.filter(F.col("status").isNotNull() & (F.col("status") != 2)).select(
+            "crawl_day", "packagename", download_lower_bound("downloadcounttext")).collect():
+        if value in milestones:
+            first[name, value] = min(day, first.get((name, value), day))
+    hot = {name for (name, _), day in first.items() if 9725 <= day <= 9731}
+    assert {name for name, r in out.items() if r["hot"] == 1} == hot & set(admitted)
 
 
 def test_editor_tags_schema_of_refresh(spark, small_dir):
