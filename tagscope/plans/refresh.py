@@ -103,14 +103,31 @@ class RefreshedTags:
 
 def refresh_editor_tags(spark: SparkSession, inputs: Inputs, prior: DataFrame, start: int, today: int,
                         cfg: TagConfig = DEFAULT_CONFIG, flag_since: int | None = None) -> RefreshedTags:
-    """Steps 1-3 of the refresh as one DataFrame (materialised once in the checkpoint folder)."""
-    resume, first_day = stored_day_span(prior, start)
-    tags = prior.unionByName(admissions(inputs, resume, today, prior, cfg))
-    tags = enrichment.pie_flags(tags, inputs.editor_tag_queue, resume if flag_since is None else flag_since)
+    """Steps 1-3 of the refresh as one lazy DataFrame.
+
+    One small job over ``prior`` finds all day bounds.  New rows lie after the stored days and are
+    not measured yet, so they add the days from the resume day on to the pending ones.
+    """
+    day = F.col("server_day")
+    unmeasured = (day >= cfg.measure_floor) & (F.col("_impressions") == 0)
+    stored = prior.groupBy("server_day").agg(F.sum("impression_7d").alias("_impressions")).agg(
+        F.min(day).alias("first"), F.max(day).alias("last"), F.min(F.when(unmeasured, day)).alias("pending")).first()
+    resume = start if stored["last"] is None else stored["last"] + 1
+    first_day = start if stored["first"] is None else min(start, stored["first"])
+    pending, last_mature = max(resume, cfg.measure_floor), cfg.last_mature_day(today)
+    if stored["pending"] is not None:
+        pending = min(pending, stored["pending"])
+
+    new, cohorts = admissions(inputs, resume, today, prior, cfg), prior
+    if resume <= last_mature:  # some new rows are measured at once, so they are read twice
+        new = cut_lineage(new)
+        cohorts = prior.unionByName(new)
+    tags = enrichment.pie_flags(prior.unionByName(new), inputs.editor_tag_queue, resume if flag_since is None else flag_since)
     tags = enrichment.store_status(tags, inputs.apps)
-    tags = cut_lineage(tags)
-    tags, measured = measure(spark, tags, inputs.tracking, today, cfg)
-    return RefreshedTags(tags, resume, first_day, measured)
+    if pending > last_mature:
+        return RefreshedTags(tags, resume, first_day, None)
+    sums = performance.seven_day_performance(cohorts, inputs.tracking, pending, last_mature, cfg)
+    return RefreshedTags(performance.merge_performance(tags, sums), resume, first_day, (pending, last_mature))
 
 
 def _days_frame(spark: SparkSession, first: int, end: int) -> DataFrame:
