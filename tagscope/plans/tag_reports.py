@@ -161,16 +161,6 @@ EDITOR_TAGS_ENRICHMENT_SQL = (
 )
 
 
-def publication_date_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Admitted apps with their publication date refreshed from the current catalog.
-
-    The New and Hidden segments need the date; a catalog that has lost it
-    leaves the stored value in place.
-    """
-    inputs = Inputs(spark, tables_dir)
-    return enrichment.publication_dates(admissions(inputs, START, TODAY), inputs.apps)
-
-
 def queue_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Queued packages not admitted in the window, with times queued and catalog presence."""
     inputs = Inputs(spark, tables_dir)
