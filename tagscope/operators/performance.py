@@ -77,24 +77,26 @@ def daily_app_performance(tags: DataFrame, tracking: DataFrame, first_cohort: in
 
 
 def seven_day_performance(tags: DataFrame, tracking: DataFrame, first_cohort: int | None,
-                          last_cohort: int, cfg: TagConfig = DEFAULT_CONFIG,
-                          cohort_days: DataFrame | None = None) -> DataFrame:
-    """Seven-day totals per admitted app of the cohort days in ``[first_cohort, last_cohort]``.
-
-    ``cohort_days`` (one ``server_day`` column, bounded by the number of days)
-    can restrict the cohorts further.  Apps without traffic get zeros: the
-    cohorts are the preserved side of an outer join and missing sums read as 0.
-    """
-    cohorts = tags.select("server_day", "package_name").filter(F.col("server_day") <= last_cohort)
-    if first_cohort is not None:
-        cohorts = cohorts.filter(F.col("server_day") >= first_cohort)
-    if cohort_days is not None:
-        cohorts = cohorts.join(F.broadcast(cohort_days.select("server_day")), "server_day", "left_semi")
+                          last_cohort: int, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Seven-day totals per admitted app of the cohort days in ``[first_cohort, last_cohort]``."""
     funnel = app_day_funnel(
         tracking,
         None if first_cohort is None else first_cohort + 1,
         last_cohort + cfg.window_days,
     )
+    return seven_day_totals(tags, funnel, first_cohort, last_cohort, cfg)
+
+
+def seven_day_totals(tags: DataFrame, funnel: DataFrame, first_cohort: int | None, last_cohort: int,
+                     cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``seven_day_performance`` from counters already summed per app and day.
+
+    Apps without traffic get zeros: the cohorts are the preserved side of an
+    outer join and missing sums read as 0.
+    """
+    cohorts = tags.select("server_day", "package_name").filter(F.col("server_day") <= last_cohort)
+    if first_cohort is not None:
+        cohorts = cohorts.filter(F.col("server_day") >= first_cohort)
     joined = _windowed(cohorts, funnel, cfg.window_days, "left")
     sums = joined.groupBy("package_name", "server_day").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTERS]
@@ -167,5 +169,6 @@ __all__ = [
     "merge_performance",
     "pending_days",
     "seven_day_performance",
+    "seven_day_totals",
     "untracked_cohort_apps",
 ]

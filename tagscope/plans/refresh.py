@@ -15,9 +15,8 @@ One run, for a given ``today``:
 Everything is set-based: the number of Spark jobs does not grow with the
 number of days caught up, packages or milestones.  The report and segment
 metrics stay small at any data size (days x editors, days x 6), so they are
-stored unpartitioned and overwritten by day logically (``rebuild_by_day``).  Only three integers (the
-resume day and the pending-day bounds) reach the driver, and they become
-literal filters that prune the tag-link and tracking scans.  Every table is
+stored unpartitioned and overwritten by day logically (``rebuild_by_day``).  Only day numbers and
+one sum for each day reach the driver, and they become literal filters that prune the tag-link and tracking scans.  Every table is
 written as a new version and all four become visible together, after the
 consistency checks pass.
 """
@@ -27,12 +26,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tagscope.config import DEFAULT_CONFIG, TagConfig
 from tagscope.operators import downloads as dl
 from tagscope.operators import enrichment, performance, segments, tagging
-from tagscope.operators.calendar import day_calendar
 from tagscope.operators.catalog import app_catalog
 from tagscope.schemas import (
     DOWNLOAD_TRENDS,
@@ -42,7 +40,7 @@ from tagscope.schemas import (
 )
 from tagscope.sources.store import TableStore
 from tagscope.sources.tables import Inputs
-from tagscope.sources.workspace import cut_lineage
+from tagscope.sources.workspace import cut_lineage, run_folder
 
 
 class ConsistencyError(RuntimeError):
@@ -91,71 +89,90 @@ def current_tags(inputs: Inputs, start: int, today: int, cfg: TagConfig = DEFAUL
     return performance.merge_performance(tags, sums)
 
 
+@dataclass(frozen=True)
+class PreparedDays:
+    """What tag links and tracking say about a span of days, worked out once for many runs.
+
+    qualifying  app-days that meet the admission rule, with catalog values and the credited editor
+    funnel      usage counters summed per app and day
+    """
+
+    qualifying: DataFrame
+    funnel: DataFrame
+
+
+def prepare_days(inputs: Inputs, folder: str, start: int, end: int, cfg: TagConfig = DEFAULT_CONFIG) -> PreparedDays:
+    """Work out days ``[start, end)`` and keep the result under ``folder``, which all executors share."""
+    spark, links = inputs.spark, tagging.human_links(inputs.tlink, start, end, cfg)
+    rows = tagging.qualifying_rows(tagging.day_tag_counts(links, cfg), app_catalog(inputs.apps), cfg)
+    credited = tagging.credited_editors(links, rows, cfg)
+    parts = {
+        "qualifying": rows.join(credited, ["target_id", "server_day"]),
+        "funnel": performance.app_day_funnel(inputs.tracking, start + 1, end - 1),
+    }
+    for name, part in parts.items():
+        part.write.parquet(f"{folder}/{name}")
+    return PreparedDays(**{name: spark.read.schema(part.schema).parquet(f"{folder}/{name}") for name, part in parts.items()})
+
+
 @dataclass
 class RefreshedTags:
     """``editor_tags`` after tagging, enrichment and measuring, with what changed."""
 
     tags: DataFrame
-    resume: int
+    first_changed: int
     first_day: int
-    measured: tuple[int, int] | None
+    stored_days: dict[str, set[int]]
 
 
-def refresh_editor_tags(spark: SparkSession, inputs: Inputs, prior: DataFrame, start: int, today: int,
-                        cfg: TagConfig = DEFAULT_CONFIG, flag_since: int | None = None) -> RefreshedTags:
+def refresh_editor_tags(inputs: Inputs, store: TableStore, start: int, today: int, cfg: TagConfig = DEFAULT_CONFIG,
+                        prepared: PreparedDays | None = None) -> RefreshedTags:
     """Steps 1-3 of the refresh as one lazy DataFrame.
 
-    One small job over ``prior`` finds all day bounds.  New rows lie after the stored days and are
-    not measured yet, so they add the days from the resume day on to the pending ones.
+    One small job finds the days of every stored table and the impressions of each cohort, a few
+    numbers per day.  New rows lie after the stored days and are not measured yet, so they add the
+    days from the resume day on to the pending ones.
     """
-    day = F.col("server_day")
-    unmeasured = (day >= cfg.measure_floor) & (F.col("_impressions") == 0)
-    stored = prior.groupBy("server_day").agg(F.sum("impression_7d").alias("_impressions")).agg(
-        F.min(day).alias("first"), F.max(day).alias("last"), F.min(F.when(unmeasured, day)).alias("pending")).first()
-    resume = start if stored["last"] is None else stored["last"] + 1
-    first_day = start if stored["first"] is None else min(start, stored["first"])
-    pending, last_mature = max(resume, cfg.measure_floor), cfg.last_mature_day(today)
-    if stored["pending"] is not None:
-        pending = min(pending, stored["pending"])
-
-    new, cohorts = admissions(inputs, resume, today, prior, cfg), prior
+    prior = store.read("editor_tags", EDITOR_TAGS)
+    days = prior.select(F.lit("editor_tags").alias("table"), "server_day", "impression_7d")
+    for name, schema in (("editor_tag_report", EDITOR_TAG_REPORT), ("segment_metrics", SEGMENT_METRICS)):
+        days = days.unionByName(store.read(name, schema).select(
+            F.lit(name).alias("table"), "server_day", F.lit(0).cast("bigint").alias("impression_7d")))
+    impressions: dict[str, dict[int, int]] = {"editor_tags": {}, "editor_tag_report": {}, "segment_metrics": {}}
+    for table, day, total in days.groupBy("table", "server_day").agg(F.sum("impression_7d")).collect():
+        impressions[table][day] = total
+    cohorts_seen = impressions["editor_tags"]
+    resume = max(cohorts_seen) + 1 if cohorts_seen else start
+    unmeasured = [day for day, total in cohorts_seen.items() if day >= cfg.measure_floor and total == 0]
+    pending, last_mature = min([max(resume, cfg.measure_floor), *unmeasured]), cfg.last_mature_day(today)
+
+    if prepared is None:
+        new = admissions(inputs, resume, today, prior, cfg)
+    else:
+        new = tagging.admit(prepared.qualifying, resume, today, prior, cfg)
+    cohorts = prior
     if resume <= last_mature:  # some new rows are measured at once, so they are read twice
         new = cut_lineage(new)
         cohorts = prior.unionByName(new)
-    tags = enrichment.pie_flags(prior.unionByName(new), inputs.editor_tag_queue, resume if flag_since is None else flag_since)
+    tags = enrichment.pie_flags(prior.unionByName(new), inputs.editor_tag_queue, resume)
     tags = enrichment.store_status(tags, inputs.apps)
-    if pending > last_mature:
-        return RefreshedTags(tags, resume, first_day, None)
-    sums = performance.seven_day_performance(cohorts, inputs.tracking, pending, last_mature, cfg)
-    return RefreshedTags(performance.merge_performance(tags, sums), resume, first_day, (pending, last_mature))
-
-
-def _days_frame(spark: SparkSession, first: int, end: int) -> DataFrame:
-    return day_calendar(spark, first, end).select("server_day")
-
-
-def changed_days(spark: SparkSession, tags: DataFrame, stored: DataFrame, first_changed: int, today: int,
-                 range_start: int | None = None) -> DataFrame:
-    """Days whose derived rows must be rebuilt: ``[first_changed, today)`` plus days missing from ``stored``.
-
-    Missing days are admission days of ``tags`` (or, with ``range_start``,
-    any day of ``[range_start, today)``) without a row in ``stored``.
-    The result has at most one row per day, so it is safe to broadcast.
-    """
-    recent = _days_frame(spark, first_changed, today)
-    if range_start is None:
-        expected = tags.select("server_day").distinct()
-    else:
-        expected = _days_frame(spark, range_start, today)
-    missing = expected.join(stored.select("server_day").distinct(), "server_day", "left_anti")
-    return recent.unionByName(missing).distinct()
-
-
-def rebuild_by_day(stored: DataFrame, rebuilt: DataFrame, days: DataFrame) -> DataFrame:
-    """Stored rows of untouched days plus the rebuilt rows of ``days`` (overwrite by day)."""
-    keep = stored.join(F.broadcast(days), "server_day", "left_anti")
-    fresh = rebuilt.join(F.broadcast(days), "server_day", "left_semi")
-    return keep.unionByName(fresh)
+    if pending <= last_mature:
+        if prepared is None:
+            sums = performance.seven_day_performance(cohorts, inputs.tracking, pending, last_mature, cfg)
+        else:
+            sums = performance.seven_day_totals(cohorts, prepared.funnel, pending, last_mature, cfg)
+        tags = performance.merge_performance(tags, sums)
+    return RefreshedTags(tags, min(resume, pending) if pending <= last_mature else resume,
+                         min([start, *cohorts_seen]), {name: set(found) for name, found in impressions.items()})
+
+
+def rebuild_by_day(stored: DataFrame, rebuilt: DataFrame, first: int, end: int, also: set[int] = frozenset()) -> DataFrame:
+    """Stored rows with those of days ``[first, end)`` and of the days ``also`` replaced by the rebuilt ones."""
+    day = F.col("server_day")
+    changed = (day >= first) & (day < end)
+    if also:
+        changed |= day.isin(sorted(also))
+    return stored.filter(~changed).unionByName(rebuilt.filter(changed))
 
 
 def consistency_checks(tags: DataFrame, report: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -166,31 +183,34 @@ def consistency_checks(tags: DataFrame, report: DataFrame, metrics: DataFrame) -
     report_total       days whose report total differs from their editor_tags row count
     segment_split      days whose Editor plus PIE counts differ from Total
     """
-    duplicates = tags.agg(
-        (F.count(F.lit(1)) - F.count_distinct("package_name")).alias("violations")
-    ).select(F.lit("duplicate_package").alias("check_name"), "violations")
-    type_split = report.agg(
-        F.count_if(F.col("apps_tagged") + F.col("games_tagged") != F.col("total_tags")).alias("violations")
-    ).select(F.lit("type_split").alias("check_name"), "violations")
-    per_day_rows = tags.groupBy("server_day").agg(F.count(F.lit(1)).alias("_rows"))
-    per_day_report = report.groupBy("server_day").agg(F.sum("total_tags").alias("_total"))
-    report_total = (
-        per_day_rows.join(per_day_report, "server_day", "full_outer")
-        .agg(F.count_if(~F.coalesce(F.col("_rows"), F.lit(0)).eqNullSafe(F.coalesce(F.col("_total"), F.lit(0))))
-             .alias("violations"))
-        .select(F.lit("report_total").alias("check_name"), "violations")
-    )
-    split = metrics.groupBy("server_day").agg(
-        F.sum(F.when(F.col("tag_segment") == "Total", F.col("tag_count"))).alias("_total"),
-        F.sum(F.when(F.col("tag_segment").isin("Editor", "PIE"), F.col("tag_count"))).alias("_parts"),
+    table = F.col("_table")
+    facts = (
+        tags.select(F.lit("tags").alias("_table"), "server_day", F.lit(1).alias("_total"), F.lit(0).alias("_parts"))
+        .unionByName(report.select(F.lit("report").alias("_table"), "server_day", F.col("total_tags").alias("_total"),
+                                   (F.col("apps_tagged") + F.col("games_tagged")).alias("_parts")))
+        .unionByName(metrics.select(
+            F.lit("metrics").alias("_table"), "server_day",
+            F.when(F.col("tag_segment") == "Total", F.col("tag_count")).alias("_total"),
+            F.when(F.col("tag_segment").isin("Editor", "PIE"), F.col("tag_count")).alias("_parts")))
     )
-    segment_split = split.agg(
-        F.count_if(~F.col("_total").eqNullSafe(F.col("_parts"))).alias("violations")
-    ).select(F.lit("segment_split").alias("check_name"), "violations")
-    return (
-        duplicates.unionByName(type_split).unionByName(report_total).unionByName(segment_split)
-        .select("check_name", F.col("violations").cast("bigint").alias("violations"))
+
+    def total(name: str, column: str) -> Column:
+        return F.sum(F.when(table == name, F.col(column)))
+
+    by_day = facts.groupBy("server_day").agg(
+        F.count_if((table == "report") & (F.col("_total") != F.col("_parts"))).alias("type_split"),
+        (F.coalesce(total("tags", "_total"), F.lit(0)) != F.coalesce(total("report", "_total"), F.lit(0)))
+        .cast("bigint").alias("report_total"),
+        (~total("metrics", "_total").eqNullSafe(total("metrics", "_parts"))).cast("bigint").alias("segment_split"),
     )
+    packages = tags.groupBy("package_name").agg(
+        (F.count(F.lit(1)) - F.count(F.col("package_name")).cast("boolean").cast("bigint")).alias("duplicate_package"))
+    none = F.lit(0).cast("bigint")
+    names = ("duplicate_package", "type_split", "report_total", "segment_split")
+    found = packages.select("duplicate_package", *[none.alias(c) for c in names[1:]]).unionByName(
+        by_day.select(none.alias("duplicate_package"), *names[1:]))
+    return found.agg(*[F.coalesce(F.sum(c), none).alias(c) for c in names]).select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("violations")) for c in names])))
 
 
 def _require_consistent(checks: DataFrame) -> None:
@@ -204,12 +224,13 @@ def _require_consistent(checks: DataFrame) -> None:
 
 def daily_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, today: int,
                   start: int | None = None, cfg: TagConfig = DEFAULT_CONFIG,
-                  prune_delisted: bool = False) -> DataFrame:
+                  prune_delisted: bool = False, prepared: PreparedDays | None = None) -> DataFrame:
     """Run the daily job for ``today`` against ``store``; returns the committed ``editor_tags``.
 
     ``start`` is used only when the stored ``editor_tags`` is empty.  Rerunning
     with the same inputs and ``today`` changes no table; a run resumed from the
     state of an earlier ``today`` gives the same ``editor_tags`` as one run.
+    ``prepared`` days, if they cover the run, stand in for the tag links and tracking.
 
     Independent writes are submitted as concurrent Spark jobs: the download
     trends do not depend on the tag tables, and the report and segment metrics
@@ -220,18 +241,11 @@ def daily_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, today:
         with ThreadPoolExecutor(max_workers=3, thread_name_prefix="tagscope-refresh") as pool:
             trends_written = pool.submit(_stage_trends, store, inputs, today, cfg, prune_delisted)
 
-            prior = store.read("editor_tags", EDITOR_TAGS)
-            refreshed = refresh_editor_tags(spark, inputs, prior, start, today, cfg)
+            refreshed = refresh_editor_tags(inputs, store, start, today, cfg, prepared)
             store.stage("editor_tags", refreshed.tags)
             tags = store.staged("editor_tags", EDITOR_TAGS)
-
-            first_changed = refreshed.resume
-            if refreshed.measured is not None:
-                first_changed = min(first_changed, refreshed.measured[0])
-            report_written = pool.submit(_stage_report, spark, store, tags, first_changed, today, cfg)
-            metrics_written = pool.submit(
-                _stage_metrics, spark, store, tags, first_changed, refreshed.first_day, today, cfg
-            )
+            report_written = pool.submit(_stage_report, store, tags, refreshed, today, cfg)
+            metrics_written = pool.submit(_stage_metrics, spark, store, tags, refreshed, today, cfg)
             for written in (trends_written, report_written, metrics_written):
                 written.result()
 
@@ -254,22 +268,21 @@ def _stage_trends(store: TableStore, inputs: Inputs, today: int, cfg: TagConfig,
     store.stage("download_trends", trends)
 
 
-def _stage_report(spark: SparkSession, store: TableStore, tags: DataFrame, first_changed: int, today: int,
-                  cfg: TagConfig) -> None:
+def _stage_report(store: TableStore, tags: DataFrame, refreshed: RefreshedTags, today: int, cfg: TagConfig) -> None:
     """Report rows of changed or missing days rebuilt; other days kept."""
-    stored = store.read("editor_tag_report", EDITOR_TAG_REPORT)
-    days = changed_days(spark, tags, stored, first_changed, today)
-    store.stage("editor_tag_report", rebuild_by_day(stored, tagging.editor_tag_report(tags, cfg), days))
+    stored, days = store.read("editor_tag_report", EDITOR_TAG_REPORT), refreshed.stored_days
+    missing = {day for day in days["editor_tags"] - days["editor_tag_report"] if day < refreshed.first_changed or day >= today}
+    report = tagging.editor_tag_report(tags, cfg)
+    store.stage("editor_tag_report", rebuild_by_day(stored, report, refreshed.first_changed, today, missing))
 
 
-def _stage_metrics(spark: SparkSession, store: TableStore, tags: DataFrame, first_changed: int, range_start: int,
-                   today: int, cfg: TagConfig) -> None:
-    """Segment rows of changed or missing days in ``[range_start, today)`` rebuilt; other days kept."""
-    stored = store.read("segment_metrics", SEGMENT_METRICS)
-    days = changed_days(spark, tags, stored, first_changed, today, range_start)
-    lo = min(first_changed, range_start)
-    rebuilt = segments.segment_metrics(spark, tags, lo, today, cfg=cfg)
-    store.stage("segment_metrics", rebuild_by_day(stored, rebuilt, days))
+def _stage_metrics(spark: SparkSession, store: TableStore, tags: DataFrame, refreshed: RefreshedTags, today: int,
+                   cfg: TagConfig) -> None:
+    """Segment rows of changed or missing days up to ``today`` rebuilt; other days kept."""
+    stored, first = store.read("segment_metrics", SEGMENT_METRICS), refreshed.first_changed
+    missing = set(range(refreshed.first_day, min(first, today))) - refreshed.stored_days["segment_metrics"]
+    rebuilt = segments.segment_metrics(spark, tags, min([first, *missing]), today, cfg=cfg)
+    store.stage("segment_metrics", rebuild_by_day(stored, rebuilt, first, today, missing))
 
 
 def daily_refresh_series(spark: SparkSession, inputs: Inputs, store: TableStore, first_today: int,
@@ -278,10 +291,14 @@ def daily_refresh_series(spark: SparkSession, inputs: Inputs, store: TableStore,
     """Run the daily job for each ``today`` in ``[first_today, last_today]``, in order.
 
     Each run resumes from the tables the previous run committed, as a
-    scheduler backfilling missed days would.
+    scheduler backfilling missed days would.  Links and tracking of the whole span are reduced to
+    app-days once, so that a run reads only the few rows of its own days.
     """
+    stored = store.read("editor_tags", EDITOR_TAGS).agg(F.min("server_day")).first()[0]
+    first = min(day for day in (cfg.start_day if start is None else start, stored) if day is not None)
+    prepared = prepare_days(inputs, run_folder(spark, "days"), first, last_today, cfg)
     for today in range(first_today, last_today + 1):
-        daily_refresh(spark, inputs, store, today, start, cfg)
+        daily_refresh(spark, inputs, store, today, start, cfg, prepared=prepared)
     return store.read("editor_tags", EDITOR_TAGS)
 
 
@@ -299,8 +316,7 @@ def tag_ingest_catchup(spark: SparkSession, inputs: Inputs, store: TableStore, t
         store.stage("editor_tags", tags)
         tags = store.staged("editor_tags", EDITOR_TAGS)
         stored_report = store.read("editor_tag_report", EDITOR_TAG_REPORT)
-        days = _days_frame(spark, resume, today)
-        report = rebuild_by_day(stored_report, tagging.editor_tag_report(tags, cfg), days)
+        report = rebuild_by_day(stored_report, tagging.editor_tag_report(tags, cfg), resume, today)
         store.stage("editor_tag_report", report)
     return store.read("editor_tag_report", EDITOR_TAG_REPORT).filter(
         (F.col("server_day") >= resume) & (F.col("server_day") < today)
@@ -335,8 +351,7 @@ def segment_metrics_report(spark: SparkSession, store: TableStore, start: int, t
     """Rebuild the six segment metrics of ``[start, today)`` from the stored ``editor_tags``."""
     tags = store.read("editor_tags", EDITOR_TAGS)
     stored = store.read("segment_metrics", SEGMENT_METRICS)
-    days = _days_frame(spark, start, today)
-    metrics = rebuild_by_day(stored, segments.segment_metrics(spark, tags, start, today, cfg=cfg), days)
+    metrics = rebuild_by_day(stored, segments.segment_metrics(spark, tags, start, today, cfg=cfg), start, today)
     with store.transaction():
         store.stage("segment_metrics", metrics)
     return store.read("segment_metrics", SEGMENT_METRICS).filter(

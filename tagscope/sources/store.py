@@ -12,6 +12,7 @@ in place, so any earlier commit can be read (``as_of``) or made current again
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 _LOG_SCHEMA = "table STRING, path STRING, seq BIGINT"
+_LOG_FIELDS = "table: STRING, path: STRING, seq: BIGINT"
 
 
 class TableStore:
@@ -125,8 +127,9 @@ class TableStore:
         """
         seq, current = self._latest()
         current.update(self._staged)
-        rows = [(name, path, seq + 1) for name, path in sorted(current.items())]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").partitionBy("seq").parquet(self._log)
+        rows = json.dumps([{"table": name, "path": path, "seq": seq + 1} for name, path in sorted(current.items())])
+        log = self.spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(rows), f"ARRAY<STRUCT<{_LOG_FIELDS}>>")))
+        log.write.mode("append").partitionBy("seq").parquet(self._log)
         self._staged = {}
         self._current = (seq + 1, current)
         return seq + 1

@@ -90,3 +90,36 @@ def test_segment_rebuild_job_replaces_days_with_equal_rows(spark, one_run):
     rebuilt = refresh.segment_metrics_report(spark, one_run, START, TODAY)
     assert rows_of(rebuilt) == before
     assert _tables(one_run)["segment_metrics"] == before
+
+
+def test_daily_series_equals_one_run(spark, small_dir, one_run, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    refresh.daily_refresh_series(spark, Inputs(spark, small_dir), store, TODAY - 3, TODAY, START)
+    series, expected = _tables(store), _tables(one_run)
+    for name in ("editor_tags", "editor_tag_report", "segment_metrics"):
+        assert series[name] == expected[name]
+    assert store._latest()[0] == 4  # every run stored its tables
+
+
+@pytest.mark.parametrize("check", ["duplicate_package", "type_split", "report_total", "segment_split"])
+def test_each_check_finds_its_violation(one_run, check):
+    tags = one_run.read("editor_tags", EDITOR_TAGS)
+    report = one_run.read("editor_tag_report", EDITOR_TAG_REPORT)
+    metrics = one_run.read("segment_metrics", SEGMENT_METRICS)
+    day = report.agg(F.min("server_day")).first()[0]
+    first = tags.filter(F.col("server_day") == day).limit(1)
+    hit = F.col("server_day") == day
+    expected = {"duplicate_package": 0, "type_split": 0, "report_total": 0, "segment_split": 0, check: 1}
+    if check == "duplicate_package":  # the day then has one row too many as well
+        tags, expected["report_total"] = tags.unionByName(first), 1
+    elif check == "type_split":
+        one = report.filter(hit).agg(F.min("tagged_by")).first()[0]
+        wrong = F.when(hit & (F.col("tagged_by") == one), F.col("apps_tagged") + 1).otherwise(F.col("apps_tagged"))
+        report = report.withColumn("apps_tagged", wrong)
+    elif check == "report_total":
+        report = report.filter(~hit)
+    else:
+        wrong = F.when(hit & (F.col("tag_segment") == "PIE"), F.col("tag_count") + 1).otherwise(F.col("tag_count"))
+        metrics = metrics.withColumn("tag_count", wrong)
+    found = refresh.consistency_checks(tags, report, metrics)
+    assert {r["check_name"]: r["violations"] for r in found.collect()} == expected
