@@ -2,8 +2,8 @@
 
 ``daily_refresh`` runs the job from empty state into a fresh store under the
 session's checkpoint folder and returns the committed ``editor_tags``; the
-cohort and segment reports compute the same rows in their own plans and write
-nothing.
+cohort reports and those of one segment compute the same rows in their own plans
+and write nothing.  ``segment_metrics_report`` stores its table by day.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from tagscope.config import DEFAULT_CONFIG
 from tagscope.operators import cohorts, performance, segments
 from tagscope.plans import refresh
 from tagscope.plans.sql_fragments import REFRESHED_WITH
+from tagscope.plans.tag_reports import stored_by_day
 from tagscope.schemas import EDITOR_TAG_REPORT, EDITOR_TAGS, SEGMENT_METRICS
 from tagscope.sources.store import TableStore
 from tagscope.sources.tables import Inputs
@@ -61,11 +62,15 @@ def _refreshed_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.current_tags(Inputs(spark, tables_dir), START, TODAY)
 
 
-def segment_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Six segment metrics of every day of the window, as a daily run would write them."""
+def _segment_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.segment_metrics(spark, _refreshed_tags(spark, tables_dir), START, TODAY)
 
 
+def segment_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six segment metrics of every day of the window, stored by day as ``segment_metrics``."""
+    return stored_by_day(spark, "segment_metrics", _segment_metrics(spark, tables_dir), SEGMENT_METRICS)
+
+
 SEGMENT_METRICS_REPORT_SQL = f"""{REFRESHED_WITH},
 days AS (SELECT CAST(d AS INTEGER) AS server_day, DATE '2000-01-01' + CAST(d AS INTEGER) AS date FROM range(9648, 9732) t(d)),
 labels AS (SELECT * FROM (VALUES ('Total'), ('Editor'), ('PIE'), ('New'), ('Hidden'), ('Hot')) v(tag_segment)),
@@ -91,7 +96,7 @@ LEFT JOIN agg a ON a.server_day = d.server_day AND a.tag_segment = l.tag_segment
 
 
 def _segment(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    return segment_metrics_report(spark, tables_dir).filter(F.col("tag_segment") == label)
+    return _segment_metrics(spark, tables_dir).filter(F.col("tag_segment") == label)
 
 
 def _segment_sql(label: str) -> str:

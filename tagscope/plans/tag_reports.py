@@ -86,11 +86,11 @@ EDITOR_TAGS_ADMISSION_SQL = f"{ADMISSION_WITH} SELECT * FROM admitted"
 
 def editor_tag_report(spark: SparkSession, tables_dir: str, start: int = START, today: int = TODAY) -> DataFrame:
     """Per day and editor, the apps admitted in ``[start, today)`` by type and rating band."""
-    return _stored(spark, "editor_tag_report",
-                   tagging.editor_tag_report(admissions(Inputs(spark, tables_dir), start, today)), EDITOR_TAG_REPORT)
+    report = tagging.editor_tag_report(admissions(Inputs(spark, tables_dir), start, today))
+    return stored_by_day(spark, "editor_tag_report", report, EDITOR_TAG_REPORT)
 
 
-def _stored(spark: SparkSession, name: str, rows: DataFrame, schema: StructType) -> DataFrame:
+def stored_by_day(spark: SparkSession, name: str, rows: DataFrame, schema: StructType) -> DataFrame:
     """Store ``rows`` by day, replacing those days of table ``name``, and read the table back."""
     store = TableStore(spark, run_folder(spark, name))
     with store.transaction():
@@ -151,7 +151,7 @@ def editor_tags_enrichment(spark: SparkSession, tables_dir: str, since: int = FL
     """Both enrichments of the admitted apps: queue flags from ``since`` on, and delisting."""
     inputs = Inputs(spark, tables_dir)
     tags = enrichment.pie_flags(admissions(inputs, START, TODAY), inputs.editor_tag_queue, since)
-    return _stored(spark, "editor_tags", enrichment.store_status(tags, inputs.apps), EDITOR_TAGS)
+    return stored_by_day(spark, "editor_tags", enrichment.store_status(tags, inputs.apps), EDITOR_TAGS)
 
 
 EDITOR_TAGS_ENRICHMENT_SQL = (

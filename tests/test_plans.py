@@ -60,3 +60,9 @@ def test_ingested_tables_feed_the_refresh_with_partition_pruning(spark, small_di
     assert "server_day" in partition_filters and ">= 9700" in partition_filters
     tracking = Inputs(spark, scratch).tracking.filter("day >= 9701 AND day <= 9716")
     assert "(day#" in " ".join(re.findall(r"PartitionFilters: \[([^\]]*)\]", _plan(tracking)))
+
+
+def test_segment_metrics_are_stored_by_day(spark, small_dir):
+    files = refresh_reports.segment_metrics_report(spark, small_dir).inputFiles()
+    days = {int(found[1]) for f in files if (found := re.search(r"/segment_metrics/.*/part_day=(\d+)/", f))}
+    assert days == set(range(refresh_reports.START, refresh_reports.TODAY))
