@@ -97,12 +97,13 @@ def learn_languages(labelled: DataFrame, sample_chars: int = 50_000) -> Language
     """
     labelled = labelled.filter("lang is not null and text is not null").select("text", "lang")
     wanted = -(-sample_chars // PASSAGE)
-    counts = labelled.groupBy("lang").count().collect()
+    dice = F.xxhash64("text")
+    # All copies of a text are drawn together, so they count once.
+    counts = labelled.groupBy("lang").agg(F.count_distinct(dice).alias("texts")).collect()
     # Texts shorter than a passage give less, so twice as many are drawn as would do.
     share = F.lit(0.0)
     for row in counts:
-        share = F.when(F.col("lang") == row["lang"], F.lit(min(1.0, 2 * wanted / row["count"]))).otherwise(share)
-    dice = F.xxhash64("text")
+        share = F.when(F.col("lang") == row["lang"], F.lit(min(1.0, 2 * wanted / row["texts"]))).otherwise(share)
     drawn = labelled.filter(F.pmod(dice, F.lit(1 << 20)) < share * (1 << 20)).select("lang", letters_only(
         F.col("text")).alias("t"), dice.alias("dice"))
     at = F.pmod(F.shiftright("dice", 20), F.greatest(F.length("t") - PASSAGE, F.lit(0)) + 1) + 1

@@ -126,6 +126,15 @@ def test_held_out_texts_get_their_language(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    texts = [(prose(k, 400, "tsch ungen heit keit lich"), "yy", 1) for k in range(300)]
+    texts += [(prose(999, 400, "tsch ungen heit"), "yy", 30_000), (prose(5, 2000, "ka lo mi ne pu ra"), "xx", 1)]
+    rows = spark.createDataFrame(texts, "text string, lang string, copies int")
+    labelled = rows.select("text", "lang", F.explode(F.sequence(F.lit(1), "copies")))
+    model = language_id.learn_languages(labelled, 5000)
+    assert model.languages == ["xx", "yy"] and model.costs[1] > np.log2(4900)
+
+
 def test_severity_follows_ordered_grades(spark):
     bad = ["", "rude", "rude vile", "rude vile cruel"]  # made-up grades: one more word each
     rows = [(k, f"{prose(k, 30)} {bad[k % 4]}", "en", "s", 0) for k in range(240)]
