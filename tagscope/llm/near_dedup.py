@@ -141,15 +141,15 @@ def _grouped(rows: DataFrame, part: str) -> DataFrame:
     return rows.repartition(F.col(part)).sortWithinPartitions(part)
 
 
-def _sketch_links(nodes: DataFrame, threshold: float) -> DataFrame:
-    """Links between the documents of each part whose sketches agree in ``threshold`` of their places."""
+def _sketch_links(nodes: DataFrame, places: int) -> DataFrame:
+    """Links between the documents of each part whose sketches agree in at least ``places`` places."""
 
     def run(batches):
         for group in _by_part(batches, 0):
             if group.num_rows > 1:
                 ids = group.column(1).to_numpy()
                 sketches = np.frombuffer(b"".join(group.column(2).to_pylist()), np.uint16).reshape(-1, PLACES)
-                near = lambda row, others: (sketches[others] == sketches[row]).sum(axis=1) >= threshold * PLACES
+                near = lambda row, others: (sketches[others] == sketches[row]).sum(axis=1) >= places
                 if links := list(_walk(ids, near)):
                     a, b = zip(*links)
                     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -197,23 +197,35 @@ def _set_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return _grouped(texts, "part").select("part", "doc", "text").mapInArrow(run, "a long, b long")
 
 
-def trees_for(recall: float, similarity: float, depth: int = MAX_DEPTH) -> int:
-    """Trees after which a pair of the given similarity has met in some node with probability ``recall``."""
-    meets, twice = 1.0, 1 / similarity - 1
+def sketch_plan(recall: float, similarity: float, depth: int = MAX_DEPTH) -> tuple[int, int]:
+    """(places, trees) that find a pair of the given similarity with probability ``recall``.
+
+    A pair is found if its sketches agree in that many places and it meets in a node of some tree.  All trees
+    branch by the same sketch, so the chance to meet is worked out for each number of places that may agree.
+    """
+    agree, missed = np.arange(PLACES + 1), 1 - recall
+    odds = np.array([math.comb(PLACES, k) * similarity**k * (1 - similarity) ** (PLACES - k) for k in range(PLACES + 1)])
+    if missed <= odds[0]:
+        raise ValueError(f"sketches of {PLACES} places can't reach recall {recall} at similarity {similarity}")
+    places = int(np.searchsorted(np.cumsum(odds), missed / 10, "right"))  # a tenth of the misses is left to the sketch
+    meets, (whole, part) = np.ones(PLACES + 1), divmod(1 / similarity, 1)
     for _ in range(depth):
-        once = similarity * meets
-        meets = (1 - twice) * once + twice * (1 - (1 - once) ** 2)
-    return math.ceil(math.log(1 - recall) / math.log(1 - meets))
+        once = agree / PLACES * meets
+        meets = 1 - (1 - once) ** whole * (1 - part * once)
+    trees = 1
+    while odds[:places].sum() + (odds * (1 - meets) ** trees)[places:].sum() > missed:
+        trees += 1
+    return places, trees
 
 
 def _candidate_groups(reps: DataFrame, similarity: float, recall: float) -> DataFrame:
     """(node, component) of documents that trees tie together by their sketches; reps: doc, sketch."""
-    threshold, found = similarity - 0.17, []  # three and a half standard errors of a sketch
-    nodes = _nodes(reps, trees_for(recall, similarity), similarity)
+    (places, trees), found = sketch_plan(recall, similarity), []
+    nodes = _nodes(reps, trees, similarity)
     for depth in range(1, MAX_DEPTH + 1):
         sizes = cut_lineage(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"))
         small = nodes.join(sizes.filter(F.col("size") <= SMALL_NODE), "node")
-        found.append(cut_lineage(_sketch_links(small.withColumn("part", F.col("node")), threshold).distinct()))
+        found.append(cut_lineage(_sketch_links(small.withColumn("part", F.col("node")), places).distinct()))
         large = sizes.filter(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
@@ -221,7 +233,7 @@ def _candidate_groups(reps: DataFrame, similarity: float, recall: float) -> Data
             nodes = _nodes(cut_lineage(nodes.join(large.select("node"), "node")), 1, similarity)
         else:
             blocks = nodes.join(large, "node").withColumn("blocks", F.ceil(F.col("size") / BLOCK_SKETCHES))
-            found.append(cut_lineage(_sketch_links(in_blocks(blocks, "node", "blocks", "doc"), threshold).distinct()))
+            found.append(cut_lineage(_sketch_links(in_blocks(blocks, "node", "blocks", "doc"), places).distinct()))
     links = found[0]
     for more in found[1:]:
         links = links.union(more)

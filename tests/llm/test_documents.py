@@ -85,6 +85,17 @@ def test_large_nodes_and_groups_are_split(spark, monkeypatch):
     assert {r.component_id for r in got} == {0, 40}
 
 
+def test_candidates_reach_the_stated_recall(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SMALL_NODE", 1)  # so that every pair has to stay together at all levels
+    dice, pairs = np.random.default_rng(5), 10_000
+    one, other = dice.integers(0, 1 << 16, (2, pairs, near_dedup.PLACES), np.uint16)
+    two = np.where(dice.random(one.shape) < 0.8, one, other)
+    rows = [(2 * k + j, bytearray(s[k].tobytes())) for k in range(pairs) for j, s in enumerate((one, two))]
+    reps = spark.createDataFrame(rows, "doc long, sketch binary")
+    found = {r["node"]: r["component"] for r in near_dedup._candidate_groups(reps, 0.8, 0.999).collect()}
+    assert sum(found.get(2 * k + 1) != 2 * k for k in range(pairs)) <= 1.5 * 0.001 * pairs
+
+
 def test_rows_without_id_and_empty_tables(spark):
     rows = [(None, "a b c", None, None, None), (5, "a b c", None, None, None), (None, "d e", None, None, None)]
     got = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA), 2).collect()
