@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tagscope.llm.chat_rotation import rotate_perspectives
 from tagscope.llm.language_id import identify_languages, learn_languages
+from tagscope.llm.lexical_search import rank_documents
 from tagscope.llm.mixing import mix
 from tagscope.llm.near_dedup import near_duplicates
 from tagscope.llm.packing import pack
 from tagscope.llm.quality_rules import fit_quality_rules, judge_quality
 from tagscope.llm.sharding import shuffle_into_shards
+from tagscope.llm.subword_lattice import fit_lattice, score_texts, sentencepiece_vocabulary
 from tagscope.llm.text import count_words
 from tagscope.llm.toxicity import fit_severity, predict_severity
 from tagscope.llm.url_filter import Rule, filter_urls, url_host
+from tagscope.llm.vector_codes import compress
 from tagscope.llm.vector_search import scaled, top_k
+from tagscope.llm.word_model import count_words_of, word_scores
 from tagscope.sources.tables import table_path
+from tagscope.sources.workspace import cut_lineage
 
 # Expected severity from which a document counts as toxic.
 TOXIC = 0.5
@@ -117,6 +125,40 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", *[f"counts.{c}" for c in names], "base_failed", "kept")
 
 
+def benchmark_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"), 10)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A four-byte code for every vector, its error, that of all vectors with its label, and a digest of the codebooks."""
+    vectors = _read(spark, tables_dir, "embeddings").select(
+        "vec_id", "label", scaled(F.col("embedding"), 1024).alias("vector"))
+    coded, books = compress(vectors, parts=4, entries=256, rounds=4)
+    coded = cut_lineage(coded.select("row.vec_id", "row.label", "code", "error"))
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, coded["label"].eqNullSafe(by_label["label"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """How probable every document is by subwords and by words, learnt from nine tenths of them; the rest is held out.
+
+    ``vocabulary`` is a SentencePiece model, by default the one in the folder that TOKENIZER_DIR names.
+    """
+    docs = _read(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10)) == 0, F.lit(False))
+    docs = docs.select("doc_id", "text", held_out.alias("held_out"))
+    training = docs.filter("not held_out")
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scored = score_texts(docs, fit_lattice(training, sentencepiece_vocabulary(path)), ["doc_id", "held_out"])
+    words = count_words_of(training)
+    found = word_scores(scored.select(F.struct("row.*", "score").alias("row"), "text"), words)
+    return found.select("row.doc_id", "row.held_out", "n_tokens", "n_known", F.lit(words.tokens).cast("long").alias("train_tokens"),
+                        F.col("word_score").alias("base_score"), "row.score")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     rules = fit_quality_rules(docs, _read(spark, tables_dir, "labels"))

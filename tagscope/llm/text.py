@@ -51,17 +51,30 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hash_spans(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """64-bit hashes of neighbouring spans of ``values``; each begins at one of ``begins``, the first at 0."""
+    if not len(begins):
+        return np.zeros(0, np.uint64)
+    place = np.arange(len(values)) - np.repeat(begins, np.diff(np.append(begins, len(values))))
+    powers = np.full(int(place.max()) + 1, 0x9E3779B97F4A7C15, np.uint64)
+    powers[0] = 1
+    np.multiply.accumulate(powers, out=powers)
+    return mix(np.add.reduceat(values * powers[place], begins))
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False,
+               breaks: np.ndarray = _SPACES) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of neighbouring texts, and where each text's words begin and end.
 
-    ``lower`` folds A-Z to a-z first.  A word's hash depends on its bytes only.
+    ``lower`` folds A-Z to a-z first, and ``breaks`` are the bytes that no word holds.  A word's hash
+    depends on its bytes only.
     """
     start = offsets[0]
     data, offsets = data[start : offsets[-1]], offsets - start
     table = np.arange(1, 257, dtype=np.uint64)
     if lower:
         table[65:91] = table[97:123]
-    table[_SPACES] = 0
+    table[breaks] = 0
     values = table[data]
     inside = values != 0
     begins = inside.copy()
@@ -70,14 +83,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tu
     begins[edges] = inside[edges]
     begins = np.flatnonzero(begins)
     bounds = np.searchsorted(begins, offsets)
-    if not len(begins):
-        return np.zeros(0, np.uint64), bounds
-    values, begins = values[begins[0] :], begins - begins[0]
-    place = np.arange(len(values)) - np.repeat(begins, np.diff(np.append(begins, len(values))))
-    powers = np.full(int(place.max()) + 1, 0x9E3779B97F4A7C15, np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    return mix(np.add.reduceat(values * powers[place], begins)), bounds
+    return hash_spans(values[begins[0] :] if len(begins) else values, begins - begins[:1].sum()), bounds
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
