@@ -191,3 +191,52 @@ def crawl_status_drift(crawls: DataFrame, apps: DataFrame) -> DataFrame:
         rows_where(both & (crawl == 2) & (cat != 2)).alias("delisted_in_crawl_only"),
         rows_where(both & (crawl != 2) & (cat == 2)).alias("delisted_in_catalog_only"),
     )
+
+
+def verdict_counts() -> dict[str, F.Column]:
+    """Aggregates over review rows: verdicts by kind, compared trimmed and in lower case; blank ones are unrated."""
+    verdict = F.coalesce(F.lower(F.trim(F.col("verdict"))), F.lit(""))
+    kinds = {"passes": "pass", "fails": "fail", "redos": "redo", "unrated": ""}
+    return {name: F.count_if(verdict == kind) for name, kind in kinds.items()}
+
+
+def editor_qa_agreement(admitted: DataFrame, qa: DataFrame) -> DataFrame:
+    """Per admission day and credited editor: apps admitted, and the reviews of those apps with their verdicts.
+
+    A review belongs to the app it names exactly, whatever its date and editor.  Reviews are counted per app
+    before they meet the admissions, so neither side repeats the other's rows.  ``same_editor`` counts
+    reviews that name the credited editor, and ``pass_rate`` is the share of passes among rated reviews.
+    """
+    apps = admitted.select("package_name", "server_day", F.col("tagged_by").alias("editor"))
+    reviews = qa.join(apps.select("package_name", "editor"), "package_name").groupBy("package_name").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("tagged_by") == F.col("editor")).alias("same_editor"),
+        *[count.alias(name) for name, count in verdict_counts().items()])
+    columns = ["reviews", "same_editor", *verdict_counts()]
+    rated = F.col("passes") + F.col("fails") + F.col("redos")
+    return apps.join(reviews, "package_name", "left").groupBy("server_day", F.col("editor").alias("tagged_by")).agg(
+        F.count(F.lit(1)).alias("admitted_apps"), F.count("reviews").alias("reviewed_apps"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns],
+    ).withColumn("pass_rate", F.when(rated > 0, F.col("passes") / rated))
+
+
+def unmatched_names(sources: dict[str, DataFrame], apps: DataFrame) -> DataFrame:
+    """Names that equal no catalog package, with the package they mean if only case or padding differs.
+
+    ``sources`` has a one-column table of names each; blank names are left out.  ``candidates`` counts the
+    packages that equal the name without outer spaces and with A-Z folded; two or more are not guessed between.
+    """
+    def folded(name: str) -> F.Column:
+        return F.translate(F.trim(F.col(name)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+    counts = None
+    for source, names in sources.items():
+        found = names.toDF("name").filter(F.trim("name") != "").groupBy("name").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(source).alias("source"), "name", "row_count")
+        counts = found if counts is None else counts.union(found)
+    packages = apps.select("packagename").distinct()
+    meant = packages.groupBy(folded("packagename").alias("_folded")).agg(
+        F.count(F.lit(1)).alias("candidates"), F.min("packagename").alias("package_name"))
+    unmatched = counts.join(packages, F.col("name") == F.col("packagename"), "left_anti").withColumn("_folded", folded("name"))
+    return unmatched.join(meant, "_folded", "left").select(
+        "source", "name", "row_count", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("package_name")).alias("package_name"))

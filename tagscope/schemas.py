@@ -111,6 +111,10 @@ DOWNLOAD_TRENDS = struct(
     "package_name STRING, " + ", ".join(f"{c} INT" for c in MILESTONE_COLUMNS)
 )
 
+CATALOG_HISTORY = struct(
+    "package_name STRING, valid_from INT, valid_to INT, status INT, downloads BIGINT, crawl_days BIGINT"
+)
+
 STATE_TABLES: dict[str, T.StructType] = {
     "editor_tags": EDITOR_TAGS,
     "editor_tag_report": EDITOR_TAG_REPORT,

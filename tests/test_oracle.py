@@ -10,6 +10,7 @@ from tagscope.plans import download_reports as downloads
 from tagscope.plans import ingest_jobs as ingest
 from tagscope.plans import performance_reports as performance
 from tagscope.plans import refresh_reports as refresh
+from tagscope.plans import tag_analysis as analysis
 from tagscope.plans import tag_reports as tags
 
 CASES = [
@@ -50,6 +51,13 @@ CASES = [
     (refresh.category_cohort_performance, refresh.CATEGORY_COHORT_PERFORMANCE_SQL),
     (refresh.untracked_admitted_apps, refresh.UNTRACKED_ADMITTED_APPS_SQL),
     (refresh.state_consistency_checks, refresh.STATE_CONSISTENCY_CHECKS_SQL),
+    (analysis.related_tags, analysis.RELATED_TAGS_SQL),
+    (analysis.catalog_history, analysis.CATALOG_HISTORY_SQL),
+    (analysis.tagging_lift, analysis.TAGGING_LIFT_SQL),
+    (analysis.tag_install_performance, analysis.TAG_INSTALL_PERFORMANCE_SQL),
+    (analysis.auto_tagger_accuracy, analysis.AUTO_TAGGER_ACCURACY_SQL),
+    (analysis.editor_qa_agreement, analysis.EDITOR_QA_AGREEMENT_SQL),
+    (analysis.package_name_repair, analysis.PACKAGE_NAME_REPAIR_SQL),
 ]
 
 
