@@ -8,6 +8,8 @@ join key carries no skew.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagscope.config import DEFAULT_CONFIG, TagConfig
@@ -104,6 +106,23 @@ def seven_day_totals(tags: DataFrame, funnel: DataFrame, first_cohort: int | Non
     return sums.select(F.col("server_day").cast("int").alias("server_day"), "package_name", *COUNTERS)
 
 
+def window_days(cohort_days: Iterable[int], cfg: TagConfig = DEFAULT_CONFIG) -> list[int]:
+    """The days whose traffic counts for the cohorts of ``cohort_days``."""
+    return sorted({day + k for day in cohort_days for k in range(1, cfg.window_days + 1)})
+
+
+def record_measured(record: DataFrame, tags: DataFrame, days: Iterable[int], today: int) -> DataFrame:
+    """``record`` (one row per measured cohort) after the cohorts of ``days`` were measured on ``today``."""
+    days = sorted(days)
+    found = tags.filter(F.col("server_day").isin(days)).groupBy("server_day").agg(
+        F.count(F.lit(1)).alias("apps"), F.sum("impression_7d").alias("impression_7d"), F.sum("install_7d").alias("install_7d"))
+    first = record.select("server_day", "first_measured")
+    new = found.join(first, "server_day", "left").select(
+        "server_day", F.coalesce("first_measured", F.lit(today)).alias("first_measured"), F.lit(today).alias("last_measured"),
+        "apps", "impression_7d", "install_7d")
+    return record.filter(~F.col("server_day").isin(days)).unionByName(new)
+
+
 def merge_performance(tags: DataFrame, sums: DataFrame) -> DataFrame:
     """Overwrite the five counters of rows matching a sums row on (server_day, package_name).
 
@@ -168,7 +187,9 @@ __all__ = [
     "daily_app_performance",
     "merge_performance",
     "pending_days",
+    "record_measured",
     "seven_day_performance",
     "seven_day_totals",
     "untracked_cohort_apps",
+    "window_days",
 ]

@@ -6,8 +6,8 @@ One run, for a given ``today``:
                 ``[resume, today)``, where resume is the day after the last
                 stored admission day (or ``start`` for an empty table);
 2. enrichment -- flag queued packages from the resume day on, and delisted apps;
-3. measuring -- re-measure the pending cohorts (from the first one showing
-                zero seven-day impressions through ``today - lag``);
+3. measuring -- measure each matured cohort (through ``today - lag``) once and
+                keep a record of it; late tracking rows make it pending again;
 4. reports   -- rebuild the editor report and segment metrics of every day
                 that changed or is missing;
 5. trends    -- snapshot yesterday's catalog downloads into the trends.
@@ -23,6 +23,8 @@ consistency checks pass.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -36,7 +38,9 @@ from tagscope.schemas import (
     DOWNLOAD_TRENDS,
     EDITOR_TAG_REPORT,
     EDITOR_TAGS,
+    MEASURED_DAYS,
     SEGMENT_METRICS,
+    TRACKING,
 )
 from tagscope.sources.store import TableStore
 from tagscope.sources.tables import Inputs
@@ -122,29 +126,34 @@ class RefreshedTags:
     tags: DataFrame
     first_changed: int
     first_day: int
+    measured: list[int]
     stored_days: dict[str, set[int]]
 
 
 def refresh_editor_tags(inputs: Inputs, store: TableStore, start: int, today: int, cfg: TagConfig = DEFAULT_CONFIG,
-                        prepared: PreparedDays | None = None) -> RefreshedTags:
+                        prepared: PreparedDays | None = None, tracking: DataFrame | None = None,
+                        arrived: Iterable[int] = ()) -> RefreshedTags:
     """Steps 1-3 of the refresh as one lazy DataFrame.
 
     One small job finds the days of every stored table and the impressions of each cohort, a few
-    numbers per day.  New rows lie after the stored days and are not measured yet, so they add the
-    days from the resume day on to the pending ones.
+    numbers per day.  A matured cohort is measured if it is neither on record nor has impressions (from a
+    state without a record), or if tracking rows of its seven days are among those that ``arrived``.  No
+    other day of tracking is read, so a cohort without traffic costs nothing once it was measured.
     """
     prior = store.read("editor_tags", EDITOR_TAGS)
+    tables = {"editor_tag_report": EDITOR_TAG_REPORT, "segment_metrics": SEGMENT_METRICS, "measured_days": MEASURED_DAYS}
     days = prior.select(F.lit("editor_tags").alias("table"), "server_day", "impression_7d")
-    for name, schema in (("editor_tag_report", EDITOR_TAG_REPORT), ("segment_metrics", SEGMENT_METRICS)):
+    for name, schema in tables.items():
         days = days.unionByName(store.read(name, schema).select(
             F.lit(name).alias("table"), "server_day", F.lit(0).cast("bigint").alias("impression_7d")))
-    impressions: dict[str, dict[int, int]] = {"editor_tags": {}, "editor_tag_report": {}, "segment_metrics": {}}
+    impressions: dict[str, dict[int, int]] = {name: {} for name in ("editor_tags", *tables)}
     for table, day, total in days.groupBy("table", "server_day").agg(F.sum("impression_7d")).collect():
         impressions[table][day] = total
     cohorts_seen = impressions["editor_tags"]
-    resume = max(cohorts_seen) + 1 if cohorts_seen else start
-    unmeasured = [day for day, total in cohorts_seen.items() if day >= cfg.measure_floor and total == 0]
-    pending, last_mature = min([max(resume, cfg.measure_floor), *unmeasured]), cfg.last_mature_day(today)
+    resume, last_mature = max(cohorts_seen) + 1 if cohorts_seen else start, cfg.last_mature_day(today)
+    late = {day - k for day in arrived for k in range(1, cfg.window_days + 1)}
+    pending = {day for day, total in cohorts_seen.items() if day in late or total == 0 and day not in impressions["measured_days"]}
+    pending = sorted(day for day in pending | set(range(resume, last_mature + 1)) if cfg.measure_floor <= day <= last_mature)
 
     if prepared is None:
         new = admissions(inputs, resume, today, prior, cfg)
@@ -156,14 +165,16 @@ def refresh_editor_tags(inputs: Inputs, store: TableStore, start: int, today: in
         cohorts = prior.unionByName(new)
     tags = enrichment.pie_flags(prior.unionByName(new), inputs.editor_tag_queue, resume)
     tags = enrichment.store_status(tags, inputs.apps)
-    if pending <= last_mature:
+    if pending:
+        cohorts, needed = cohorts.filter(F.col("server_day").isin(pending)), F.col("day").isin(performance.window_days(pending, cfg))
         if prepared is None:
-            sums = performance.seven_day_performance(cohorts, inputs.tracking, pending, last_mature, cfg)
+            rows = (inputs.tracking if tracking is None else tracking).filter(needed)
+            sums = performance.seven_day_performance(cohorts, rows, pending[0], pending[-1], cfg)
         else:
-            sums = performance.seven_day_totals(cohorts, prepared.funnel, pending, last_mature, cfg)
+            sums = performance.seven_day_totals(cohorts, prepared.funnel.filter(needed), pending[0], pending[-1], cfg)
         tags = performance.merge_performance(tags, sums)
-    return RefreshedTags(tags, min(resume, pending) if pending <= last_mature else resume,
-                         min([start, *cohorts_seen]), {name: set(found) for name, found in impressions.items()})
+    return RefreshedTags(tags, min([resume, *pending]), min([start, *cohorts_seen]), pending,
+                         {name: set(found) for name, found in impressions.items()})
 
 
 def rebuild_by_day(stored: DataFrame, rebuilt: DataFrame, first: int, end: int, also: set[int] = frozenset()) -> DataFrame:
@@ -222,9 +233,18 @@ def _require_consistent(checks: DataFrame) -> None:
         )
 
 
+def _deliver(store: TableStore, delivery: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Add tracking rows to those in the store; returns all of them and the days of the new ones."""
+    name = f"tracking/{uuid.uuid4().hex}"
+    store.stage(name, delivery.select(*TRACKING.fieldNames()).repartitionByRange("day", "app").sortWithinPartitions("day"))
+    new = store.staged(name, TRACKING)
+    return store.read_days("tracking", TRACKING).unionByName(new), [row[0] for row in new.select("day").distinct().collect()]
+
+
 def daily_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, today: int,
                   start: int | None = None, cfg: TagConfig = DEFAULT_CONFIG,
-                  prune_delisted: bool = False, prepared: PreparedDays | None = None) -> DataFrame:
+                  prune_delisted: bool = False, prepared: PreparedDays | None = None,
+                  delivery: DataFrame | None = None) -> DataFrame:
     """Run the daily job for ``today`` against ``store``; returns the committed ``editor_tags``.
 
     ``start`` is used only when the stored ``editor_tags`` is empty.  Rerunning
@@ -232,21 +252,30 @@ def daily_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, today:
     state of an earlier ``today`` gives the same ``editor_tags`` as one run.
     ``prepared`` days, if they cover the run, stand in for the tag links and tracking.
 
+    Tracking that comes in deliveries is kept in the store: ``delivery`` has the new rows, and cohorts that
+    were measured without them are measured again.  Once there are any, they replace the tracking of ``inputs``.
+
     Independent writes are submitted as concurrent Spark jobs: the download
-    trends do not depend on the tag tables, and the report and segment metrics
+    trends do not depend on the tag tables, and the report, segment metrics and record of measured days
     only depend on the staged ``editor_tags``.
     """
     start = cfg.start_day if start is None else start
     with store.transaction():
-        with ThreadPoolExecutor(max_workers=3, thread_name_prefix="tagscope-refresh") as pool:
+        with ThreadPoolExecutor(max_workers=4, thread_name_prefix="tagscope-refresh") as pool:
             trends_written = pool.submit(_stage_trends, store, inputs, today, cfg, prune_delisted)
 
-            refreshed = refresh_editor_tags(inputs, store, start, today, cfg, prepared)
+            tracking, arrived = None, []
+            if delivery is not None:
+                tracking, arrived = _deliver(store, delivery)
+            elif any(name.startswith("tracking/") for name in store.versions()):
+                tracking = store.read_days("tracking", TRACKING)
+            refreshed = refresh_editor_tags(inputs, store, start, today, cfg, prepared, tracking, arrived)
             store.stage("editor_tags", refreshed.tags)
             tags = store.staged("editor_tags", EDITOR_TAGS)
             report_written = pool.submit(_stage_report, store, tags, refreshed, today, cfg)
             metrics_written = pool.submit(_stage_metrics, spark, store, tags, refreshed, today, cfg)
-            for written in (trends_written, report_written, metrics_written):
+            days_written = pool.submit(_stage_measured, store, tags, refreshed, today)
+            for written in (trends_written, report_written, metrics_written, days_written):
                 written.result()
 
         checks = consistency_checks(
@@ -258,6 +287,13 @@ def daily_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, today:
     return store.read("editor_tags", EDITOR_TAGS)
 
 
+def _stage_measured(store: TableStore, tags: DataFrame, refreshed: RefreshedTags, today: int) -> None:
+    """The record of measured cohorts, if this run measured any."""
+    if refreshed.measured:
+        record = store.read("measured_days", MEASURED_DAYS)
+        store.stage("measured_days", performance.record_measured(record, tags, refreshed.measured, today).coalesce(1))
+
+
 def _stage_trends(store: TableStore, inputs: Inputs, today: int, cfg: TagConfig, prune: bool) -> None:
     """Yesterday's catalog snapshot applied to the stored trends."""
     trends = dl.apply_snapshots(

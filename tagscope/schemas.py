@@ -111,6 +111,10 @@ DOWNLOAD_TRENDS = struct(
     "package_name STRING, " + ", ".join(f"{c} INT" for c in MILESTONE_COLUMNS)
 )
 
+MEASURED_DAYS = struct(
+    "server_day INT, first_measured INT, last_measured INT, apps BIGINT, impression_7d BIGINT, install_7d BIGINT"
+)
+
 CATALOG_HISTORY = struct(
     "package_name STRING, valid_from INT, valid_to INT, status INT, downloads BIGINT, crawl_days BIGINT"
 )
@@ -120,4 +124,5 @@ STATE_TABLES: dict[str, T.StructType] = {
     "editor_tag_report": EDITOR_TAG_REPORT,
     "segment_metrics": SEGMENT_METRICS,
     "download_trends": DOWNLOAD_TRENDS,
+    "measured_days": MEASURED_DAYS,
 }

@@ -5,16 +5,15 @@ that reads it destroys the data.  Every write therefore goes to a new version
 folder, ``<root>/<table>/<version>``; a refresh becomes visible only when one
 row per table is appended to the commit log ``<root>/_commits`` (partitioned
 by a sequence number).  Readers take the highest sequence.  A run that fails
-before its commit leaves the previous tables in force.  Old versions stay
-in place, so any earlier commit can be read (``as_of``) or made current again
-(``rollback``); removing versions nobody needs is left to the operator.
+before its commit leaves the previous tables in force.  Versions that are no
+longer current stay in place until an operator removes them.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -31,7 +30,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._staged: dict[str, str] = {}
+        self._staged: dict[str, str | None] = {}  # None: the table goes
         self._current: tuple[int, dict[str, str]] | None = None
 
     @property
@@ -43,13 +42,14 @@ class TableStore:
             self._current = self._read_log()
         return self._current[0], dict(self._current[1])
 
-    def _read_log(self, seq: int | None = None) -> tuple[int, dict[str, str]]:
-        """The table versions of commit ``seq`` (the latest when None): a few rows, one per table."""
+    def _read_log(self) -> tuple[int, dict[str, str]]:
+        """The table versions of the latest commit: a few rows, one per table."""
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
-            wanted = log.agg(F.max("seq")).scalar() if seq is None else F.lit(seq)
-            latest = log.filter(F.col("seq") == wanted).collect()
-        except AnalysisException:
+            latest = log.filter(F.col("seq") == log.agg(F.max("seq")).scalar()).collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return 0, {}
         if not latest:
             return 0, {}
@@ -63,13 +63,9 @@ class TableStore:
     def has(self, name: str) -> bool:
         return name in self.versions()
 
-    def read(self, name: str, schema: StructType, as_of: int | None = None) -> DataFrame:
-        """The committed table, or an empty one with ``schema`` when never written.
-
-        ``as_of`` reads the table as commit ``as_of`` left it: versions are
-        never overwritten, so every earlier refresh stays readable.
-        """
-        path = (self.versions() if as_of is None else self._read_log(as_of)[1]).get(name)
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """The committed table, or an empty one with ``schema`` when never written."""
+        path = self.versions().get(name)
         if path is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -88,17 +84,21 @@ class TableStore:
         """Read back a staged version before it is committed."""
         return self.spark.read.schema(schema).parquet(self._staged[name]).select(*schema.fieldNames())
 
-    def stage_days(self, name: str, df: DataFrame, day: str = "server_day") -> None:
+    def stage_days(self, name: str, df: DataFrame, day: str = "server_day", cleared: Iterable[int] = ()) -> None:
         """Stage rows that replace whole days of table ``name``; its other days stay as they are.
 
-        Only the day numbers in ``df`` reach the driver.
+        Of the days ``cleared``, those without rows in ``df`` lose the rows they had.  Only the day numbers
+        in ``df`` reach the driver.
         """
         path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
         df.withColumn("part_day", F.col(day)).hint("rebalance", "part_day").write.partitionBy("part_day").parquet(path)
         try:
             days = self.spark.read.parquet(path).select("part_day").distinct().collect()
-        except AnalysisException:  # no rows, so no files
+        except AnalysisException as error:  # no rows, so no files
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             days = []
+        self._staged |= {f"{name}/{day}": None for day in cleared}
         self._staged |= {f"{name}/{row[0]}": f"{path}/part_day={row[0]}" for row in days}
 
     def read_days(self, name: str, schema: StructType, days: list[int] | None = None) -> DataFrame:
@@ -126,7 +126,7 @@ class TableStore:
         The whole commit is one file, so readers see all of it or nothing.
         """
         seq, current = self._latest()
-        current.update(self._staged)
+        current = {name: path for name, path in (current | self._staged).items() if path is not None}
         rows = json.dumps([{"table": name, "path": path, "seq": seq + 1} for name, path in sorted(current.items())])
         log = self.spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(rows), f"ARRAY<STRUCT<{_LOG_FIELDS}>>")))
         log.write.mode("append").partitionBy("seq").parquet(self._log)
@@ -134,14 +134,6 @@ class TableStore:
         self._current = (seq + 1, current)
         return seq + 1
 
-    def rollback(self, seq: int) -> int:
-        """Make the tables of commit ``seq`` current again, as a new commit; returns its number."""
-        _, tables = self._read_log(seq)
-        if not tables:
-            raise ValueError(f"no commit {seq} in {self.root}")
-        self._staged = dict(tables)
-        return self.commit()
-
     def discard(self) -> None:
         """Forget staged versions (their folders stay, unreferenced)."""
         self._staged = {}

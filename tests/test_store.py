@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tagscope.schemas import struct
 from tagscope.sources.store import TableStore
 
@@ -35,17 +37,14 @@ def test_inputs_from_the_session_catalog(spark, small_dir):
     assert sorted(map(tuple, from_catalog.collect())) == sorted(map(tuple, from_dir.collect()))
 
 
-def test_read_as_of_and_rollback(spark, scratch):
+def test_only_a_missing_log_means_an_empty_store(spark, scratch):
     store = TableStore(spark, scratch)
-    store.stage("t", spark.createDataFrame([(1, "first")], SCHEMA))
-    first = store.commit()
-    store.stage("t", spark.createDataFrame([(2, "second")], SCHEMA))
-    store.commit()
-    assert [r["v"] for r in store.read("t", SCHEMA).collect()] == ["second"]
-    assert [r["v"] for r in store.read("t", SCHEMA, as_of=first).collect()] == ["first"]
-    again = store.rollback(first)
-    assert again == first + 2
-    assert [r["v"] for r in TableStore(spark, scratch).read("t", SCHEMA).collect()] == ["first"]
+    with store.transaction():
+        store.stage("t", spark.createDataFrame([(1, "a")], SCHEMA))
+    with open(f"{scratch}/_commits/seq=1/part-made-up-for-the-test.parquet", "w") as file:
+        file.write("not a Parquet file")
+    with pytest.raises(Exception):
+        TableStore(spark, scratch).versions()
 
 
 def test_a_failed_block_stages_nothing(spark, scratch):
@@ -70,6 +69,9 @@ def test_days_are_replaced_one_by_one(spark, scratch):
     assert sorted(map(tuple, again.read_days("t", SCHEMA).collect())) == [(1, "a"), (1, "b"), (2, "d")]
     assert [r["v"] for r in again.read_days("t", SCHEMA, [2]).collect()] == ["d"]
     assert again.read_days("other", SCHEMA).count() == 0
+    with again.transaction():
+        again.stage_days("t", spark.createDataFrame([(2, "e")], SCHEMA), "k", cleared=range(1, 4))
+    assert sorted(map(tuple, TableStore(spark, scratch).read_days("t", SCHEMA).collect())) == [(2, "e")]
 
 
 def test_quarantined_links_of_every_extract_stay(spark, scratch):
