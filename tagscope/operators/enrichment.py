@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from tagscope.config import DEFAULT_CONFIG, TagConfig
 from tagscope.schemas import EDITOR_TAGS
 
 
@@ -46,10 +47,10 @@ def store_status(tags: DataFrame, apps: DataFrame) -> DataFrame:
     return _with(joined, "in_playstore", flag.cast("int"))
 
 
-def publication_dates(tags: DataFrame, apps: DataFrame) -> DataFrame:
+def publication_dates(tags: DataFrame, apps: DataFrame, only_missing: bool = False) -> DataFrame:
     """Fill ``publication_date`` from the catalog where the catalog has one.
 
-    A date the catalog no longer knows keeps the stored value.
+    A date the catalog no longer knows keeps the stored value; with ``only_missing`` every stored date stays.
     """
     dates = (
         apps.filter(F.col("publication_date").isNotNull())
@@ -57,4 +58,15 @@ def publication_dates(tags: DataFrame, apps: DataFrame) -> DataFrame:
         .agg(F.min("publication_date").alias("_published"))
     )
     joined = tags.join(dates, "package_name", "left")
-    return _with(joined, "publication_date", F.coalesce(F.col("_published"), F.col("publication_date")))
+    both = [F.col("publication_date"), F.col("_published")]
+    return _with(joined, "publication_date", F.coalesce(*both if only_missing else reversed(both)))
+
+
+def hot_flags(tags: DataFrame, trends: DataFrame, today: int, window_days: int = 7,
+              cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Set ``hot`` to 1 for apps first seen at some download milestone in the ``window_days`` before ``today``, else to 0."""
+    recent = F.lit(False)
+    for milestone in cfg.milestones:
+        recent = recent | F.col(f"m_{milestone}").between(today - window_days, today - 1)
+    hot = trends.filter(recent).select("package_name", F.lit(1).alias("_hot"))
+    return _with(tags.join(hot, "package_name", "left"), "hot", F.coalesce("_hot", F.lit(0)))

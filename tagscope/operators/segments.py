@@ -8,9 +8,10 @@ then gives empty segments their row (NULL average and sums, count 0).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tagscope.config import DEFAULT_CONFIG, TagConfig
+from tagscope.functions import week_start
 from tagscope.operators.calendar import day_calendar
 
 
@@ -73,3 +74,29 @@ def segment_metrics(spark: SparkSession, tags: DataFrame, start: int, end: int,
         F.col("_impressions").cast("bigint").alias("impression_7d"),
         F.col("_installs").cast("bigint").alias("install_7d"),
     )
+
+
+def weekly_segments(spark: SparkSession, tags: DataFrame, first_day: int, last_day: int,
+                    cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The segments by week (Monday to Sunday), with install rates and the change against the week before.
+
+    Covers admissions of ``[first_day, last_day]`` and every week with a day in that range.  Ratings are
+    averaged over apps, not over days.  An empty segment has count 0 and NULL sums; ``install_change`` is NULL
+    unless the week before had installs.
+    """
+    predicates = segment_predicates(cfg)
+    membership = F.array_compact(F.array(*[F.when(predicates[label], F.lit(label)) for label in cfg.segments]))
+    week = week_start("date").alias("week_start")
+    found = tags.filter(F.col("server_day").between(first_day, last_day)).select(
+        week, "play_rating", "impression_7d", "install_7d", F.explode(membership).alias("tag_segment")).groupBy(
+        "week_start", "tag_segment").agg(
+        F.count(F.lit(1)).alias("tag_count"), (F.sum("play_rating").cast("double") / F.count("play_rating")).alias("avg_rating"),
+        F.sum("impression_7d").alias("impression_7d"), F.sum("install_7d").alias("install_7d"))
+    spine = day_calendar(spark, first_day, last_day + 1, cfg).select("week_start").distinct().select(
+        "week_start", F.explode(F.array(*[F.lit(label) for label in cfg.segments])).alias("tag_segment"))
+    weeks = spine.join(found, ["week_start", "tag_segment"], "left")
+    before = F.lag("install_7d").over(Window.partitionBy("tag_segment").orderBy("week_start"))
+    return weeks.select(
+        "week_start", "tag_segment", F.coalesce("tag_count", F.lit(0)).alias("tag_count"), "avg_rating", "impression_7d", "install_7d",
+        F.when(F.col("impression_7d") != 0, F.col("install_7d") / F.col("impression_7d")).alias("install_rate"),
+        F.when(before > 0, F.col("install_7d") / before).alias("install_change"))

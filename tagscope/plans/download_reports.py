@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagscope.config import DEFAULT_CONFIG
 from tagscope.operators import downloads as dl
+from tagscope.operators import enrichment
 from tagscope.plans.refresh import admissions
 from tagscope.plans.sql_fragments import CRAWL_SNAPSHOTS_CTE, lower_bound_sql, milestones_from
 from tagscope.schemas import DOWNLOAD_TRENDS, EDITOR_TAGS
@@ -107,15 +108,10 @@ def hot_app_flags(spark: SparkSession, tables_dir: str, start: int = DEFAULT_CON
     """
     inputs = Inputs(spark, tables_dir)
     trends = dl.download_milestones(dl.listed_crawls(inputs.app_crawls))
-    recent = F.lit(False)
-    for m in DEFAULT_CONFIG.milestones:
-        recent = recent | F.col(f"m_{m}").between(today - window_days, today - 1)
-    admitted = admissions(inputs, start, today)
-    hot = trends.filter(recent).select("package_name", F.lit(1).alias("_hot"))
-    flagged = admitted.join(hot, "package_name", "left").withColumn("hot", F.coalesce("_hot", F.lit(0)))
+    flagged = enrichment.hot_flags(admissions(inputs, start, today), trends, today, window_days)
     store = TableStore(spark, run_folder(spark, "hot"))
     with store.transaction():
-        store.stage("editor_tags", flagged.select(*EDITOR_TAGS.fieldNames()))
+        store.stage("editor_tags", flagged)
     catalog = inputs.apps.select(F.col("packagename").alias("package_name"), F.coalesce("hot", F.lit(0)).alias("catalog_hot"))
     return store.read("editor_tags", EDITOR_TAGS).join(catalog, "package_name").select(
         "package_name", "server_day", "hot", "catalog_hot")

@@ -115,6 +115,11 @@ MEASURED_DAYS = struct(
     "server_day INT, first_measured INT, last_measured INT, apps BIGINT, impression_7d BIGINT, install_7d BIGINT"
 )
 
+WEEKLY_REPORT = struct(
+    "week_start DATE, tag_segment STRING, tag_count BIGINT, avg_rating DOUBLE, impression_7d BIGINT, install_7d BIGINT, "
+    "install_rate DOUBLE, install_change DOUBLE"
+)
+
 CATALOG_HISTORY = struct(
     "package_name STRING, valid_from INT, valid_to INT, status INT, downloads BIGINT, crawl_days BIGINT"
 )

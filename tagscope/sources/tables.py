@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -65,7 +66,7 @@ class Inputs:
 
     ``tables_dir`` is a folder of Parquet tables (``<name>.parquet``).  With
     ``database`` set the tables come from the session catalog instead, and
-    with ``jdbc_url`` from a database over JDBC.
+    with ``jdbc_url`` from a database over JDBC.  ``tables`` stand in for those of their names.
     """
 
     spark: SparkSession
@@ -73,8 +74,11 @@ class Inputs:
     database: str | None = None
     jdbc_url: str | None = None
     jdbc_properties: tuple[tuple[str, str], ...] = ()
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
         if self.jdbc_url is not None:
             return read_jdbc_table(self.spark, self.jdbc_url, name, dict(self.jdbc_properties))
         if self.database is not None:
