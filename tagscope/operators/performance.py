@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagscope.config import DEFAULT_CONFIG, TagConfig
 from tagscope.schemas import COUNTERS, EDITOR_TAGS
+from tagscope.sources.workspace import cut_lineage
 
 # Tracking counter feeding each funnel counter.
 TRACKING_COUNTER = {
@@ -144,6 +145,18 @@ def merge_performance(tags: DataFrame, sums: DataFrame) -> DataFrame:
     )
 
 
+def keep_counters(tags: DataFrame, old: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``tags`` with the counters that apps had in ``old`` on the same admission day, and the apps without any.
+
+    Counters depend on the admission day only, so just the second result has to be measured.
+    """
+    counted = old.select("server_day", "package_name", F.lit(True).alias("_kept"), *[F.col(f"{c}_7d").alias(f"_{c}_7d") for c in COUNTERS])
+    joined = cut_lineage(tags.join(counted, ["server_day", "package_name"], "left"))
+    counters = [f"{c}_7d" for c in COUNTERS]
+    return (joined.select(*[F.coalesce(f"_{c}", c).alias(c) if c in counters else c for c in EDITOR_TAGS.fieldNames()]),
+            joined.filter("_kept is null").select("server_day", "package_name"))
+
+
 def pending_days(spark: SparkSession, tags: DataFrame, today: int, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cohort days to (re-)measure, one ``server_day`` per row.
 
@@ -185,6 +198,7 @@ def untracked_cohort_apps(tags: DataFrame, tracking: DataFrame, last_cohort: int
 __all__ = [
     "app_day_funnel",
     "daily_app_performance",
+    "keep_counters",
     "merge_performance",
     "pending_days",
     "record_measured",

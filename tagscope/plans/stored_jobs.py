@@ -11,10 +11,9 @@ from tagscope.config import DEFAULT_CONFIG, TagConfig
 from tagscope.operators import cohorts, enrichment, performance, segments, tagging
 from tagscope.operators.catalog import app_catalog
 from tagscope.plans.refresh import segment_metrics_report
-from tagscope.schemas import COUNTERS_7D, EDITOR_TAG_REPORT, EDITOR_TAGS, MEASURED_DAYS, SEGMENT_METRICS, TLINK, WEEKLY_REPORT
+from tagscope.schemas import EDITOR_TAG_REPORT, EDITOR_TAGS, MEASURED_DAYS, SEGMENT_METRICS, TLINK, WEEKLY_REPORT
 from tagscope.sources.store import TableStore
 from tagscope.sources.tables import Inputs
-from tagscope.sources.workspace import cut_lineage
 
 _CHANGES = {"day": "server_day", "tags": "number_of_tags", "tagged_by": "tagged_by"}
 
@@ -72,11 +71,8 @@ def correct_tag_links(spark: SparkSession, inputs: Inputs, store: TableStore, li
     with store.transaction():
         store.stage("tlink", links.select(*TLINK.fieldNames()))
         human = tagging.human_links(store.staged("tlink", TLINK), first, today, cfg)
-        counted = old.select("package_name", "server_day", *[F.col(c).alias(f"_{c}") for c in COUNTERS_7D], F.lit(True).alias("_kept"))
-        admitted = cut_lineage(tagging.admit_from_links(human, app_catalog(inputs.apps), first, today, cfg=cfg).join(
-            counted, ["package_name", "server_day"], "left"))
-        tags = admitted.select(*[F.coalesce(f"_{c}", c).alias(c) if c in COUNTERS_7D else c for c in EDITOR_TAGS.fieldNames()])
-        moved = admitted.filter("_kept is null").select("package_name", "server_day")
+        tags, moved = performance.keep_counters(
+            tagging.admit_from_links(human, app_catalog(inputs.apps), first, today, cfg=cfg), old)
         last = cfg.last_mature_day(today)
         span = moved.filter(F.col("server_day") <= last).agg(F.min("server_day"), F.max("server_day")).first()
         if span[0] is not None:

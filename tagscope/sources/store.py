@@ -101,11 +101,14 @@ class TableStore:
         self._staged |= {f"{name}/{day}": None for day in cleared}
         self._staged |= {f"{name}/{row[0]}": f"{path}/part_day={row[0]}" for row in days}
 
-    def read_days(self, name: str, schema: StructType, days: list[int] | None = None) -> DataFrame:
-        """The committed rows of a table staged by day: of ``days``, or of all there are."""
+    def read_days(self, name: str, schema: StructType, days: Iterable[int] | None = None, staged: bool = False) -> DataFrame:
+        """The committed rows of a table staged by day: of ``days``, or of all there are.
+
+        With ``staged``, days that are staged but not committed yet are read in their new version.
+        """
         wanted = None if days is None else {f"{name}/{day}" for day in days}
-        paths = [path for table, path in self.versions().items()
-                 if table.startswith(f"{name}/") and (wanted is None or table in wanted)]
+        paths = [path for table, path in (self.versions() | (self._staged if staged else {})).items()
+                 if table.startswith(f"{name}/") and path and (wanted is None or table in wanted)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())

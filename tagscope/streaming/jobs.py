@@ -1,11 +1,9 @@
 """Streaming jobs: tag links, tracking rows and catalog crawls arriving as files.
 
-Each job reads its source as a file stream with the input's explicit schema,
-keeps running state in Spark's checkpointed state store (no watermark: late
-and back-dated rows are never dropped), and upserts every micro-batch into a
-table store.  ``trigger(availableNow=True)`` processes what has arrived and
-stops, so the same code runs as a scheduled catch-up or, with a processing
-time trigger, continuously.  A restart resumes from the checkpoint.
+Each job reads its source as a file stream with the input's explicit schema and merges every micro-batch
+into the stored tables (no watermark: late and back-dated rows are never dropped).
+``trigger(availableNow=True)`` processes what has arrived and stops, so a scheduler can run the jobs as a
+catch-up; a restart resumes from the checkpoint.
 
 The ``(spark, tables_dir)`` functions replay an input table as a stream into
 a fresh store and return the table the stream maintains.
@@ -16,29 +14,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagscope.config import DEFAULT_CONFIG, TagConfig
-from tagscope.functions import date_of_server_day, download_lower_bound, is_human_author, server_day_of_date
+from tagscope.functions import date_of_server_day, is_human_author, server_day_of_date
 from tagscope.operators import downloads as dl
-from tagscope.operators import performance, tagging
+from tagscope.operators import enrichment, performance, segments, tagging
 from tagscope.operators.catalog import app_catalog
 from tagscope.plans.refresh import admissions
 from tagscope.schemas import (
-    COUNTERS,
     DOWNLOAD_TRENDS,
     EDITOR_TAG_REPORT,
     EDITOR_TAGS,
     INPUTS,
-    PERFORMANCE_SUMS,
     struct,
 )
 from tagscope.sources.store import TableStore
 from tagscope.sources.tables import Inputs, stream_glob, table_path
-from tagscope.sources.workspace import run_folder
-from tagscope.streaming.sinks import read_partitioned, touched, upsert, upsert_into, upsert_partitions
+from tagscope.sources.workspace import cut_lineage, run_folder
+from tagscope.streaming.sinks import merge_days, run_until_caught_up
 
 START = DEFAULT_CONFIG.start_day
 TODAY = DEFAULT_CONFIG.as_of_day
-# Buckets a hot app's tracking rows are spread over in the stream-static join.
-JOIN_SALTS = 16
 
 HUMAN_LINKS = struct("target_id BIGINT, server_day INT, node_id BIGINT, tagged_by STRING")
 HUMAN_TAG_COUNTS = struct("target_id BIGINT, server_day INT, date DATE, number_of_tags BIGINT, tagged_by STRING")
@@ -56,137 +50,74 @@ def read_stream(spark: SparkSession, source: str, name: str, files_per_trigger:
     return reader.parquet(source)
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch, name: str) -> None:
-    """Run a stream in update mode through ``on_batch`` until every arrived file is processed."""
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-        .foreachBatch(on_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-# --- human tag counts -------------------------------------------------------------------------
-
-def human_link_updates(links: DataFrame, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Running state per (app, day, tag): the smallest human handle that linked it."""
-    return (
-        links.filter(is_human_author("updated_by"))
-        .groupBy("target_id", server_day_of_date("update_date", cfg).alias("server_day"), "node_id")
-        .agg(F.min("updated_by").alias("tagged_by"))
-    )
-
-
-def counts_of(links: DataFrame, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Tag counts per (app, day) from distinct human links."""
-    return links.groupBy("target_id", "server_day").agg(
-        F.count(F.lit(1)).alias("number_of_tags"), F.min("tagged_by").alias("tagged_by")
-    ).select(
-        "target_id", F.col("server_day").cast("int"), date_of_server_day("server_day", cfg).alias("date"),
-        "number_of_tags", "tagged_by",
-    )
-
+# --- what a batch adds to the stored days -------------------------------------------------------
 
-def _links_path(store: TableStore) -> str:
-    return f"{store.root}/human_links"
+def merge_links(store: TableStore, links: DataFrame, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Stage the human links of a batch and the tag counts of their days; returns the apps that got links."""
+    new = cut_lineage(links.filter(is_human_author("updated_by")).groupBy(
+        "target_id", server_day_of_date("update_date", cfg).alias("server_day"), "node_id").agg(F.min("updated_by").alias("tagged_by")))
+    days = merge_days(store, "human_links", new, HUMAN_LINKS, "server_day", ["target_id", "server_day", "node_id"], F.min)
+    if days:
+        counts = store.read_days("human_links", HUMAN_LINKS, days, staged=True).groupBy("target_id", "server_day").agg(
+            F.count(F.lit(1)).alias("number_of_tags"), F.min("tagged_by").alias("tagged_by"))
+        store.stage_days("human_tag_counts", counts.select(
+            "target_id", "server_day", date_of_server_day("server_day", cfg).alias("date"), "number_of_tags", "tagged_by"))
+    return new.select("target_id").distinct()
 
 
-def _counts_path(store: TableStore) -> str:
-    return f"{store.root}/human_tag_counts"
+def merge_usage(store: TableStore, rows: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Stage the counters of a batch of tracking rows; returns its (app, day) sums and its days."""
+    new = cut_lineage(performance.app_day_funnel(rows))
+    return new, merge_days(store, "app_day_funnel", new, APP_DAY_FUNNEL, "day", ["app", "day"], F.sum)
 
 
-def _apply_link_batch(store: TableStore, updates: DataFrame, cfg: TagConfig) -> DataFrame:
-    """Upsert link state and recount the (app, day) keys the batch touched; returns the stored counts.
+def admitted_again(store: TableStore, touched: DataFrame, catalog: DataFrame, stored: DataFrame, start: int, end: int,
+                   cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``stored`` admissions with those of the ``touched`` apps decided anew from all their counts.
 
-    Both tables are partitioned by server day and only the days present in
-    the batch are rewritten.
+    A late link can make an earlier day qualify, which moves the admission.
     """
-    spark = updates.sparkSession
-    upsert_partitions(updates, _links_path(store), ["target_id", "server_day", "node_id"], HUMAN_LINKS, "server_day")
-    keys = updates.select("target_id", "server_day").distinct()
-    days = [r[0] for r in keys.select("server_day").distinct().collect()]
-    links = read_partitioned(spark, _links_path(store), HUMAN_LINKS).filter(F.col("server_day").isin(days))
-    recount = counts_of(links.join(keys, ["target_id", "server_day"], "left_semi"), cfg)
-    upsert_partitions(recount, _counts_path(store), ["target_id", "server_day"], HUMAN_TAG_COUNTS, "server_day")
-    return read_partitioned(spark, _counts_path(store), HUMAN_TAG_COUNTS)
+    counts = store.read_days("human_tag_counts", HUMAN_TAG_COUNTS, range(start, end), staged=True).join(touched, "target_id", "left_semi")
+    decided = tagging.admit(tagging.qualifying_rows(counts, catalog, cfg), start, end, None, cfg)
+    packages = catalog.join(touched, catalog["id"] == touched["target_id"], "left_semi").select("package_name")
+    return stored.join(packages, "package_name", "left_anti").select(*EDITOR_TAGS.fieldNames()).unionByName(decided)
 
 
+# --- jobs -----------------------------------------------------------------------------------------
+
 def stream_human_tag_counts(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                             cfg: TagConfig = DEFAULT_CONFIG, files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``human_tag_counts`` current from a tag-link stream; returns the stored counts."""
-    updates = human_link_updates(read_stream(spark, source, "tlink", files_per_trigger), cfg)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _apply_link_batch(store, batch, cfg)
-
-    run_until_caught_up(updates, checkpoint, on_batch, "human_tag_counts")
-    return read_partitioned(spark, _counts_path(store), HUMAN_TAG_COUNTS)
-
+    links = read_stream(spark, source, "tlink", files_per_trigger)
+    run_until_caught_up(links, store, checkpoint, "human_tag_counts", lambda batch: merge_links(store, batch, cfg))
+    return store.read_days("human_tag_counts", HUMAN_TAG_COUNTS)
 
-# --- admission and report -----------------------------------------------------------------------
 
 def stream_tag_admission(spark: SparkSession, source: str, apps: DataFrame, store: TableStore, checkpoint: str,
                          start: int, end: int, cfg: TagConfig = DEFAULT_CONFIG,
                          files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``editor_tags`` and ``editor_tag_report`` current as tag links stream in.
 
-    Only apps whose counts a micro-batch changed are re-decided: their
-    earliest qualifying day in ``[start, end)`` is recomputed from the stored
-    counts (a late link can move it earlier), and the report days those apps
-    left or joined are rebuilt.  Both tables are committed together, so
+    Only apps that a micro-batch touches are decided anew.  Both tables are committed together, so
     ``package_name`` is unique at every point the tables are read.
     """
     catalog = app_catalog(apps)
-    updates = human_link_updates(read_stream(spark, source, "tlink", files_per_trigger), cfg)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = _apply_link_batch(store, batch, cfg)
-        apps_touched = touched(batch, "target_id")
-        candidate_counts = counts.join(apps_touched, "target_id", "left_semi")
-        rows = tagging.qualifying_rows(candidate_counts, catalog, cfg)
-        decided = tagging.admit(rows, start, end, None, cfg)
-        changed_packages = catalog.join(apps_touched, catalog["id"] == apps_touched["target_id"], "left_semi")
-        stored = store.read("editor_tags", EDITOR_TAGS)
-        old_days = stored.join(changed_packages.select("package_name"), "package_name", "left_semi").select(
-            "server_day")
-        kept = stored.join(changed_packages.select("package_name"), "package_name", "left_anti")
-        store.stage("editor_tags", kept.unionByName(decided))
-        tags = store.staged("editor_tags", EDITOR_TAGS)
-        days = F.broadcast(old_days.unionByName(decided.select("server_day")).distinct())
-        report = store.read("editor_tag_report", EDITOR_TAG_REPORT)
-        rebuilt = tagging.editor_tag_report(tags.join(days, "server_day", "left_semi"), cfg)
-        merged = report.join(days, "server_day", "left_anti").unionByName(rebuilt)
-        store.stage("editor_tag_report", merged)
-        store.commit()
-
-    run_until_caught_up(updates, checkpoint, on_batch, "tag_admission")
-    return store.read("editor_tags", EDITOR_TAGS)
-
 
-# --- tracking ---------------------------------------------------------------------------------
+    def apply(batch: DataFrame) -> None:
+        touched = merge_links(store, batch, cfg)
+        store.stage("editor_tags", admitted_again(store, touched, catalog, store.read("editor_tags", EDITOR_TAGS), start, end, cfg))
+        store.stage("editor_tag_report", tagging.editor_tag_report(store.staged("editor_tags", EDITOR_TAGS), cfg))
 
-def funnel_updates(rows: DataFrame) -> DataFrame:
-    """Running per-(app, day) row counts and counter sums of a tracking stream."""
-    return performance.app_day_funnel(rows)
+    run_until_caught_up(read_stream(spark, source, "tlink", files_per_trigger), store, checkpoint, "tag_admission", apply)
+    return store.read("editor_tags", EDITOR_TAGS)
 
 
 def stream_app_day_funnel(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``app_day_funnel`` current from a tracking stream; returns the stored table."""
-    updates = funnel_updates(read_stream(spark, source, "tracking", files_per_trigger))
-
-    path = f"{store.root}/app_day_funnel"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, path, ["app", "day"], APP_DAY_FUNNEL, "day")
-
-    run_until_caught_up(updates, checkpoint, on_batch, "app_day_funnel")
-    return read_partitioned(spark, path, APP_DAY_FUNNEL)
+    rows = read_stream(spark, source, "tracking", files_per_trigger)
+    run_until_caught_up(rows, store, checkpoint, "app_day_funnel", lambda batch: merge_usage(store, batch))
+    return store.read_days("app_day_funnel", APP_DAY_FUNNEL)
 
 
 def stream_seven_day_performance(spark: SparkSession, source: str, cohorts: DataFrame, store: TableStore,
@@ -194,80 +125,90 @@ def stream_seven_day_performance(spark: SparkSession, source: str, cohorts: Data
                                  files_per_trigger: int | None = None) -> DataFrame:
     """Seven-day sums of the admitted apps, filled from a tracking stream as windows complete.
 
-    Tracking rows meet the static cohorts in a stream-static join that keeps
-    the package equality plus the window condition; only matching rows enter
-    the state.  Each micro-batch upserts the running sums and writes them into
-    the stored ``editor_tags`` counters.  Returns the zero-filled sums of the
-    cohorts up to ``last_cohort``.
+    Each micro-batch restates the apps that it has traffic of, from the stored daily sums, and writes them
+    into the stored ``editor_tags``, which start as ``cohorts``.  Returns the sums of the cohorts up to ``last_cohort``.
     """
-    cohort_rows = cohorts.filter(F.col("server_day") <= last_cohort).select("server_day", "package_name")
-    stream = read_stream(spark, source, "tracking", files_per_trigger)
-    # Adaptive skew handling does not apply to streaming plans, so the join is
-    # salted: tracking rows spread over JOIN_SALTS buckets by a hash of the row,
-    # and each cohort row is repeated once per bucket.  A hot app's rows then
-    # meet its cohort row in JOIN_SALTS tasks instead of one.
-    salted_stream = stream.withColumn("_salt", F.pmod(F.xxhash64(*stream.columns), F.lit(JOIN_SALTS)))
-    salted_cohorts = cohort_rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    salted_cohorts = salted_cohorts.withColumn("_salt", F.col("_salt").cast("long"))
-    joined = salted_stream.join(
-        salted_cohorts,
-        (salted_stream["app"] == salted_cohorts["package_name"])
-        & (salted_stream["_salt"] == salted_cohorts["_salt"])
-        & (salted_stream["day"] >= salted_cohorts["server_day"] + 1)
-        & (salted_stream["day"] <= salted_cohorts["server_day"] + cfg.window_days),
-        "inner",
-    )
-    sums = joined.groupBy("server_day", "package_name").agg(
-        *[F.sum(src).alias(dst) for dst, src in performance.TRACKING_COUNTER.items()]
-    )
     if not store.has("editor_tags"):
-        store.stage("editor_tags", cohorts)
-        store.commit()
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        filled = batch.select(
-            F.col("server_day").cast("int"), "package_name",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTERS],
-        )
-        upsert_into(store, "performance_sums", filled, ["server_day", "package_name"], PERFORMANCE_SUMS)
-        tags = performance.merge_performance(store.read("editor_tags", EDITOR_TAGS), filled)
-        store.stage("editor_tags", tags)
-        store.commit()
-
-    run_until_caught_up(sums, checkpoint, on_batch, "seven_day_performance")
-    measured = store.read("performance_sums", PERFORMANCE_SUMS)
-    zero = cohort_rows.select(
-        F.col("server_day").cast("int"), "package_name",
-        *[F.lit(0).cast("bigint").alias(c) for c in COUNTERS],
-    )
-    return upsert(zero, measured, ["server_day", "package_name"], PERFORMANCE_SUMS)
+        with store.transaction():
+            store.stage("editor_tags", cohorts)
 
+    def apply(batch: DataFrame) -> None:
+        new, _ = merge_usage(store, batch)
+        tags = store.read("editor_tags", EDITOR_TAGS)
+        store.stage("editor_tags", measured_again(store, tags, new.select(F.col("app").alias("package_name")), last_cohort, cfg))
+
+    run_until_caught_up(read_stream(spark, source, "tracking", files_per_trigger), store, checkpoint, "seven_day_performance", apply)
+    return store.read("editor_tags", EDITOR_TAGS).filter(F.col("server_day") <= last_cohort).select(
+        "server_day", "package_name", *[F.col(f"{c}_7d").alias(c) for c in performance.TRACKING_COUNTER])
+
+
+def measured_again(store: TableStore, tags: DataFrame, packages: DataFrame, last_cohort: int,
+                   cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``tags`` with the counters of some ``packages`` summed anew from the stored daily sums of their seven days."""
+    due = cut_lineage(tags.filter(F.col("server_day") <= last_cohort).join(packages.distinct(), "package_name", "left_semi")
+                      .select("server_day", "package_name"))
+    days = performance.window_days((row[0] for row in due.select("server_day").distinct().collect()), cfg)
+    funnel = store.read_days("app_day_funnel", APP_DAY_FUNNEL, days, staged=True)
+    return performance.merge_performance(tags, performance.seven_day_totals(due, funnel, None, last_cohort, cfg))
 
-# --- crawls -----------------------------------------------------------------------------------
 
 def stream_download_milestones(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                                cfg: TagConfig = DEFAULT_CONFIG, files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``download_trends`` current from a crawl stream (earliest matching crawl day per milestone)."""
-    crawls = read_stream(spark, source, "app_crawls", files_per_trigger)
-    listed = crawls.filter(F.col("status").isNotNull() & (F.col("status") != 2)).select(
-        F.col("crawl_day").cast("int").alias("server_day"),
-        F.col("packagename").alias("package_name"),
-        download_lower_bound("downloadcounttext").alias("downloads"),
-    )
-    firsts = dl.first_milestone_days(listed, cfg)
+    names = [dl.milestone_column(m) for m in cfg.milestones]
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        trends = batch.select(
-            "package_name",
-            *[F.coalesce(F.col(f"m_{m}"), F.lit(0)).cast("int").alias(f"m_{m}") for m in cfg.milestones],
-        )
-        upsert_into(store, "download_trends", trends, ["package_name"], DOWNLOAD_TRENDS)
-        store.commit()
+    def apply(batch: DataFrame) -> None:
+        stored = store.read("download_trends", DOWNLOAD_TRENDS).select("package_name", *[F.nullif(c, F.lit(0)).alias(c) for c in names])
+        both = stored.unionByName(dl.first_milestone_days(dl.listed_crawls(batch), cfg)).groupBy("package_name").agg(
+            *[F.coalesce(F.min(c), F.lit(0)).alias(c) for c in names])
+        store.stage("download_trends", both)
 
-    run_until_caught_up(firsts, checkpoint, on_batch, "download_milestones")
+    run_until_caught_up(read_stream(spark, source, "app_crawls", files_per_trigger), store, checkpoint, "download_milestones", apply)
     return store.read("download_trends", DOWNLOAD_TRENDS)
 
 
+# --- the nightly tables, live -------------------------------------------------------------------
+
+def keep_tables_live(inputs: Inputs, links: str, usage: str, store: TableStore, checkpoint: str, start: int, today: int,
+                     cfg: TagConfig = DEFAULT_CONFIG, files_per_trigger: int | None = None) -> DataFrame:
+    """Carry on the tables of a nightly ``store`` from streams of tag links and tracking; returns ``editor_tags``.
+
+    ``inputs`` has the rows that the stored tables were made of.  On the first start their links and tracking
+    are reduced to days once; from then on only arriving files are read.  Both sources feed one stream, so
+    each commit takes in both, and which one is ahead makes no difference.  Late links can admit an app or
+    move its admission to an earlier day, and its counters follow.  The result equals a nightly run for
+    ``today`` from empty state over all rows.
+    """
+    spark, catalog, last = inputs.spark, app_catalog(inputs.apps), cfg.last_mature_day(today)
+    if not any(name.startswith(("human_links/", "app_day_funnel/")) for name in store.versions()):
+        with store.transaction():
+            touched = merge_links(store, inputs.tlink, cfg)
+            merge_usage(store, inputs.tracking)
+            _restate(store, inputs, catalog, touched, store.read("editor_tags", EDITOR_TAGS).select("package_name"), start, today, last, cfg)
+
+    def apply(batch: DataFrame) -> None:
+        touched = merge_links(store, batch.filter("link is not null").select("link.*"), cfg)
+        new, _ = merge_usage(store, batch.filter("usage is not null").select("usage.*"))
+        _restate(store, inputs, catalog, touched, new.select(F.col("app").alias("package_name")), start, today, last, cfg)
+
+    sources = {"link": read_stream(spark, links, "tlink", files_per_trigger), "usage": read_stream(spark, usage, "tracking", files_per_trigger)}
+    packed = [rows.select(F.struct(*rows.columns).alias(name)) for name, rows in sources.items()]
+    run_until_caught_up(packed[0].unionByName(packed[1], allowMissingColumns=True), store, checkpoint, "live_tables", apply)
+    return store.read("editor_tags", EDITOR_TAGS)
+
+
+def _restate(store: TableStore, inputs: Inputs, catalog: DataFrame, touched: DataFrame, used: DataFrame, start: int, today: int,
+             last: int, cfg: TagConfig) -> None:
+    """Stage the tables after links of the ``touched`` apps and traffic of the ``used`` packages came in."""
+    old = store.read("editor_tags", EDITOR_TAGS)
+    tags, moved = performance.keep_counters(admitted_again(store, touched, catalog, old, start, today, cfg), old)
+    tags = enrichment.store_status(enrichment.pie_flags(tags, inputs.editor_tag_queue, start), inputs.apps)
+    store.stage("editor_tags", measured_again(store, tags, used.union(moved.select("package_name")), last, cfg))
+    tags = store.staged("editor_tags", EDITOR_TAGS)
+    store.stage("editor_tag_report", tagging.editor_tag_report(tags, cfg))
+    store.stage("segment_metrics", segments.segment_metrics(inputs.spark, tags, start, today, cfg=cfg))
+
+
 # --- entry points over a folder of tables -----------------------------------------------------
 
 def _fresh(spark: SparkSession, label: str) -> tuple[TableStore, str]:

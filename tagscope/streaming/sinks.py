@@ -1,57 +1,53 @@
-"""Keyed upserts of streaming results into the table store.
+"""Merging micro-batches into stored tables, each exactly once.
 
-Stateful aggregations run in ``update`` output mode: each micro-batch emits
-the keys it changed with their running totals from Spark's state store.
-Upserting those rows (replace by key) is idempotent, so a micro-batch replayed
-after a failure -- same batch id, same rows -- leaves the same tables: the
-stream's checkpoint plus this sink give exactly-once results.
+Streams keep no state in Spark: what a batch adds is merged into the days it touches, and those days are
+written anew.  Memory therefore follows the size of a batch, not the length of the history.  The number of
+the batch is committed together with its results, so a batch that is replayed after a failure is skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
 
+from tagscope.schemas import struct
 from tagscope.sources.store import TableStore
 
+PROGRESS = struct("checkpoint STRING, batch BIGINT")
 
-def upsert(stored: DataFrame, updates: DataFrame, keys: list[str], schema: StructType) -> DataFrame:
-    """Stored rows whose key is not updated, plus the updated rows."""
-    names = schema.fieldNames()
-    kept = stored.join(updates.select(*keys).distinct(), keys, "left_anti")
-    return kept.select(*names).unionByName(updates.select(*names))
-
-
-def upsert_into(store: TableStore, table: str, updates: DataFrame, keys: list[str], schema: StructType,
-                partition_by: str | None = None) -> DataFrame:
-    """Stage the upserted table in ``store`` (committed by the caller) and return the staged rows."""
-    merged = upsert(store.read(table, schema), updates, keys, schema)
-    store.stage(table, merged, partition_by=partition_by)
-    return store.staged(table, schema)
 
+def run_until_caught_up(stream: DataFrame, store: TableStore, checkpoint: str, name: str,
+                        apply: Callable[[DataFrame], None]) -> None:
+    """Stage each micro-batch with ``apply`` and commit it, until every arrived file is processed."""
 
-def touched(updates: DataFrame, column: str) -> DataFrame:
-    """Distinct values of ``column`` in a micro-batch (join strategy left to adaptive execution,
-    since a catch-up batch can be as large as the backlog)."""
-    return updates.select(column).distinct()
-
+    def on_batch(batch: DataFrame, number: int) -> None:
+        progress, own = store.read("progress", PROGRESS), F.col("checkpoint") == checkpoint
+        if not progress.filter(own & (F.col("batch") >= number)).isEmpty():
+            return
+        with store.transaction():
+            apply(batch)
+            done = batch.sparkSession.range(1).select(F.lit(checkpoint).alias("checkpoint"), F.lit(number).cast("long").alias("batch"))
+            store.stage("progress", progress.filter(~own).unionByName(done).coalesce(1))
 
-def read_partitioned(spark, path: str, schema: StructType) -> DataFrame:
-    """A result table kept by day, or an empty one before its first write."""
-    return TableStore(spark, path).read_days("days", schema)
+    query = (stream.writeStream.option("checkpointLocation", checkpoint).queryName(name)
+             .foreachBatch(on_batch).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
-def upsert_partitions(updates: DataFrame, path: str, keys: list[str], schema: StructType, partition: str) -> None:
-    """Replace the rows of the updated keys, rewriting only the days the batch touched.
+def merge_days(store: TableStore, name: str, new: DataFrame, schema: StructType, day: str, keys: list[str],
+               merged: Callable[[str], Column]) -> list[int]:
+    """Stage the days of table ``name`` that ``new`` touches, with its rows merged in; returns those days.
 
-    For result tables that grow with the data (one row per app and day), where rewriting the whole table
-    per micro-batch would not scale.  The days of the batch come to the driver and prune the read of the
-    current rows.  Rewritten days are new versions that one commit makes current together, so a job that
-    dies at any point leaves the last committed rows, and replaying its batch gives the same table.
+    Rows with equal ``keys`` become one, whose other columns are aggregated by ``merged``.  Only day numbers
+    reach the driver.
     """
-    days = [r[0] for r in updates.select(partition).distinct().collect()]
+    days = [row[0] for row in new.select(day).distinct().collect()]
     if days:
-        store = TableStore(updates.sparkSession, path)
-        merged = upsert(store.read_days("days", schema, days), updates, keys, schema)
-        with store.transaction():
-            store.stage_days("days", merged, partition)
+        rows = store.read_days(name, schema, days).unionByName(new.select(*schema.fieldNames()))
+        others = [c for c in schema.fieldNames() if c not in keys]
+        store.stage_days(name, rows.groupBy(*keys).agg(*[merged(c).alias(c) for c in others]).select(*schema.fieldNames()), day)
+    return days
