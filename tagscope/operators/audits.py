@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tagscope.config import DEFAULT_CONFIG, TagConfig
 from tagscope.functions import download_lower_bound, server_day_of_date
-from tagscope.operators.tagging import human_links
+from tagscope.operators.tagging import human_links, meets_threshold
 
 
 def orphan_tag_links(tlink: DataFrame, apps: DataFrame) -> DataFrame:
@@ -99,15 +99,19 @@ def queue_backlog(queue: DataFrame, admitted: DataFrame, apps: DataFrame) -> Dat
     )
 
 
-def never_admitted_tagged_apps(counts: DataFrame, catalog: DataFrame, admitted: DataFrame) -> DataFrame:
-    """Catalog apps with human tags in the counted range that were never admitted, with their best day."""
+def never_admitted_tagged_apps(counts: DataFrame, catalog: DataFrame, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Catalog apps with human tags in the counted range that qualified on none of its days, with their best day.
+
+    ``counts`` has target_id, server_day and number_of_tags.  Whether an app was admitted shows in the same
+    rows, so the tag links are read once.
+    """
     tagged = counts.join(catalog, counts["target_id"] == catalog["id"], "inner")
-    missing = tagged.join(admitted.select("package_name"), "package_name", "left_anti")
-    return missing.groupBy("package_name", "app_type", "internal_rating").agg(
+    return tagged.groupBy("package_name", "app_type", "internal_rating").agg(
         F.count(F.lit(1)).alias("tag_days"),
         F.max("number_of_tags").alias("best_day_tags"),
         F.sum("number_of_tags").cast("bigint").alias("total_day_tags"),
-    )
+        F.bool_or(F.coalesce(meets_threshold(cfg), F.lit(False))).alias("_admitted"),
+    ).filter("not _admitted").drop("_admitted")
 
 
 def catalog_key_violations(apps: DataFrame) -> DataFrame:

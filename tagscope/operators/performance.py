@@ -180,14 +180,14 @@ def pending_days(spark: SparkSession, tags: DataFrame, today: int, cfg: TagConfi
     return days.filter(F.col("server_day") >= first.scalar())
 
 
-def untracked_cohort_apps(tags: DataFrame, tracking: DataFrame, last_cohort: int,
+def untracked_cohort_apps(tags: DataFrame, tracking: DataFrame, first_cohort: int, last_cohort: int,
                           cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Admitted apps of cohorts up to ``last_cohort`` with no tracking row in their window."""
-    cohorts = tags.filter(F.col("server_day") <= last_cohort).select(
+    """Admitted apps of the cohorts of ``[first_cohort, last_cohort]`` with no tracking row in their window."""
+    cohorts = tags.filter(F.col("server_day").between(first_cohort, last_cohort)).select(
         "package_name", "server_day", "app_type", "tagged_by"
     )
     seen = (
-        tracking.filter(F.col("day") <= last_cohort + cfg.window_days)
+        tracking.filter(F.col("day").between(first_cohort + 1, last_cohort + cfg.window_days))
         .select("app", "day").distinct()
     )
     return _windowed(cohorts, seen, cfg.window_days, "left_anti").select(

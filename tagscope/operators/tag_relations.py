@@ -163,3 +163,24 @@ def auto_tagger_accuracy(tlink: DataFrame) -> DataFrame:
     return found.withColumns({
         "precision": F.when(F.col("judged_tags") > 0, F.col("confirmed_tags") / F.col("judged_tags")),
         "recall": F.when(F.col("editor_tags") > 0, F.col("confirmed_tags") / F.col("editor_tags"))})
+
+
+def suggested_tags(targets: DataFrame, pairs: DataFrame, k: int = 5, partners: int = 50) -> DataFrame:
+    """target_id, rank, node_id and score: tags that an app of ``targets`` lacks and that go with those it has.
+
+    A tag's score sums its similarity, as ``related_tags`` gives it, to each tag of the app, and is exact.
+    Candidates are the ``partners`` closest tags of each tag that the app has, so a tag that is only faintly
+    related to many of them can be missed.
+    """
+    related = related_tags(pairs).select("tag_a", "tag_b", "similarity")
+    related = cut_lineage(related.union(related.select("tag_b", "tag_a", "similarity")))
+    closest_first = Window.partitionBy("tag_a").orderBy(F.desc("similarity"), "tag_b")
+    close = related.withColumn("_rank", F.row_number().over(closest_first)).filter(F.col("_rank") <= partners)
+    mine = cut_lineage(pairs.join(targets.select("target_id").distinct(), "target_id", "left_semi"))
+    wanted = mine.join(close, F.col("node_id") == F.col("tag_a")).select("target_id", F.col("tag_b").alias("candidate")).distinct()
+    lacking = wanted.join(mine, (wanted["target_id"] == mine["target_id"]) & (F.col("candidate") == F.col("node_id")), "left_anti")
+    scores = lacking.join(mine, "target_id").join(
+        related, (F.col("node_id") == F.col("tag_a")) & (F.col("candidate") == F.col("tag_b"))).groupBy(
+        "target_id", F.col("candidate").alias("node_id")).agg(F.sum("similarity").alias("score"))
+    best = Window.partitionBy("target_id").orderBy(F.desc("score"), "node_id")
+    return scores.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("target_id", "rank", "node_id", "score")

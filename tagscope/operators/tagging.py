@@ -8,7 +8,7 @@ its earliest qualifying day, and never again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tagscope.config import DEFAULT_CONFIG, TagConfig
 from tagscope.functions import (
@@ -52,19 +52,14 @@ def human_tag_counts(tlink: DataFrame, start: int | None = None, end: int | None
     """Distinct human tags per (app, calendar day), credited to the smallest handle.
 
     Counts of different days never add up.  Repeated rows and the same tag from
-    several editors count once.  The distinct count is planned as a two-level
-    aggregation whose first level runs map-side, so repeated links collapse
-    before any row is shuffled and no single key holds raw rows.
+    several editors count once.  Tags are counted by hash; the smallest handle, which needs sorted rows, is
+    taken from the few distinct editors of each app-day.
     """
     links = human_links(tlink, start, end, cfg)
-    counts = (
-        links.groupBy("target_id", server_day_of_date("update_date", cfg).alias("server_day"))
-        .agg(
-            F.count_distinct("node_id").alias("number_of_tags"),
-            F.min("updated_by").alias("tagged_by"),
-        )
-    )
-    return counts.select(
+    day = server_day_of_date("update_date", cfg).alias("server_day")
+    editors = links.select("target_id", day, "updated_by").distinct().groupBy("target_id", "server_day").agg(
+        F.min("updated_by").alias("tagged_by"))
+    return day_tag_counts(links, cfg).join(editors, ["target_id", "server_day"]).select(
         "target_id",
         "server_day",
         date_of_server_day("server_day", cfg).alias("date"),
@@ -96,6 +91,13 @@ def credited_editors(links: DataFrame, keys: DataFrame, cfg: TagConfig = DEFAULT
     )
 
 
+def meets_threshold(cfg: TagConfig = DEFAULT_CONFIG) -> Column:
+    """The admission rule on a row with app_type, internal_rating and number_of_tags."""
+    tags = F.col("number_of_tags")
+    return (F.col("internal_rating") > 0) & (
+        (type_is("app_type", "APPLICATION") & (tags >= cfg.app_threshold)) | (type_is("app_type", "GAME") & (tags >= cfg.game_threshold)))
+
+
 def qualifying_rows(counts: DataFrame, catalog: DataFrame, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
     """App-days meeting the admission thresholds, with every catalog column.
 
@@ -108,10 +110,7 @@ def qualifying_rows(counts: DataFrame, catalog: DataFrame, cfg: TagConfig = DEFA
     is_game = type_is("app_type", "GAME")
     eligible = catalog.filter((F.col("internal_rating") > 0) & (is_app | is_game))
     joined = candidates.join(eligible, candidates["target_id"] == eligible["id"], "inner")
-    return joined.filter(
-        (is_app & (F.col("number_of_tags") >= cfg.app_threshold))
-        | (is_game & (F.col("number_of_tags") >= cfg.game_threshold))
-    )
+    return joined.filter(meets_threshold(cfg))
 
 
 def qualified_tags(counts: DataFrame, catalog: DataFrame, cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -3,7 +3,7 @@
 ``daily_refresh`` runs the job from empty state into a fresh store under the
 session's checkpoint folder and returns the committed ``editor_tags``; the
 cohort reports and those of one segment compute the same rows in their own plans
-and write nothing.  ``segment_metrics_report`` stores its table by day.
+and write nothing.  ``segment_metrics_report`` stores its table.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from tagscope.config import DEFAULT_CONFIG
 from tagscope.operators import cohorts, performance, segments
 from tagscope.plans import refresh
 from tagscope.plans.sql_fragments import REFRESHED_WITH
-from tagscope.plans.tag_reports import stored_by_day
+from tagscope.plans.tag_reports import stored_table
 from tagscope.schemas import EDITOR_TAG_REPORT, EDITOR_TAGS, SEGMENT_METRICS
 from tagscope.sources.store import TableStore
 from tagscope.sources.tables import Inputs
@@ -62,13 +62,13 @@ def _refreshed_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.current_tags(Inputs(spark, tables_dir), START, TODAY)
 
 
-def _segment_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_metrics(spark, _refreshed_tags(spark, tables_dir), START, TODAY)
+def _segment_metrics(spark: SparkSession, tables_dir: str, labels: tuple[str, ...] | None = None) -> DataFrame:
+    return segments.segment_metrics(spark, _refreshed_tags(spark, tables_dir), START, TODAY, labels)
 
 
 def segment_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six segment metrics of every day of the window, stored by day as ``segment_metrics``."""
-    return stored_by_day(spark, "segment_metrics", _segment_metrics(spark, tables_dir), SEGMENT_METRICS)
+    return stored_table(spark, "segment_metrics", _segment_metrics(spark, tables_dir), SEGMENT_METRICS)
 
 
 SEGMENT_METRICS_REPORT_SQL = f"""{REFRESHED_WITH},
@@ -96,7 +96,7 @@ LEFT JOIN agg a ON a.server_day = d.server_day AND a.tag_segment = l.tag_segment
 
 
 def _segment(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    return _segment_metrics(spark, tables_dir).filter(F.col("tag_segment") == label)
+    return _segment_metrics(spark, tables_dir, (label,))
 
 
 def _segment_sql(label: str) -> str:
@@ -187,7 +187,7 @@ def approx_cohort_install_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 def untracked_admitted_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Admitted apps of matured cohorts with no tracking row in their seven-day window."""
     inputs = Inputs(spark, tables_dir)
-    return performance.untracked_cohort_apps(_refreshed_tags(spark, tables_dir), inputs.tracking, LAST_MATURE)
+    return performance.untracked_cohort_apps(_refreshed_tags(spark, tables_dir), inputs.tracking, START, LAST_MATURE)
 
 
 UNTRACKED_ADMITTED_APPS_SQL = f"""{REFRESHED_WITH}

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagscope.config import DEFAULT_CONFIG
-from tagscope.operators import audits, history, lift, performance, tag_relations
+from tagscope.operators import audits, history, lift, performance, studies, tag_relations, tagging
+from tagscope.operators.catalog import app_catalog
 from tagscope.plans.refresh import admissions
-from tagscope.plans.sql_fragments import ADMISSION_WITH, SEVEN_DAY_CTE, lower_bound_sql
+from tagscope.plans.sql_fragments import ADMISSION_WITH, APP_CATALOG_CTE, HUMAN_TAG_COUNTS_CTE, SEVEN_DAY_CTE, lower_bound_sql
+from tagscope.plans.tag_reports import never_admitted_tagged_apps
 from tagscope.schemas import CATALOG_HISTORY
 from tagscope.sources.store import TableStore
 from tagscope.sources.tables import Inputs
@@ -55,6 +57,39 @@ SELECT tag_a, tag_b, apps_both, x.n AS apps_a, y.n AS apps_b,
 FROM both_tags JOIN apps x ON x.node_id = tag_a JOIN apps y ON y.node_id = tag_b"""
 
 
+def tag_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five further tags for each app that editors tagged but that never reached the admission threshold."""
+    inputs = Inputs(spark, tables_dir)
+    ids = inputs.apps.select(F.col("id").alias("target_id"), F.col("packagename").alias("package_name"))
+    missed = cut_lineage(never_admitted_tagged_apps(spark, tables_dir).select("package_name").join(ids, "package_name"))
+    found = tag_relations.suggested_tags(missed, cut_lineage(tag_relations.app_tags(inputs.tlink)), 5)
+    return found.join(missed, "target_id").select("package_name", "rank", "node_id", "score")
+
+
+def admission_threshold_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many apps other tag thresholds would admit, and how those would perform."""
+    inputs = Inputs(spark, tables_dir)
+    counts = tagging.day_tag_counts(tagging.human_links(inputs.tlink, START, TODAY))
+    return studies.admission_threshold_study(counts, app_catalog(inputs.apps), inputs.tracking, LAST_MATURE)
+
+
+ADMISSION_THRESHOLD_STUDY_SQL = f"""WITH {APP_CATALOG_CTE}, {HUMAN_TAG_COUNTS_CTE},
+days AS (
+  SELECT upper(app_type) AS app_type, package_name, server_day, number_of_tags FROM human_tag_counts JOIN app_catalog ON id = target_id
+  WHERE internal_rating > 0 AND upper(app_type) IN ('APPLICATION', 'GAME') AND server_day BETWEEN 9648 AND 9731),
+admitted AS (
+  SELECT app_type, m AS min_tags, package_name, min(server_day) AS server_day
+  FROM days, range(1, (SELECT max(number_of_tags) + 1 FROM days)) t(m) WHERE number_of_tags >= m GROUP BY ALL),
+usage AS (SELECT app, day, sum(impression) AS impression, sum(install) AS install FROM tracking GROUP BY app, day),
+sums AS (
+  SELECT a.package_name, a.server_day, coalesce(sum(impression), 0) AS impression, coalesce(sum(install), 0) AS install
+  FROM (SELECT DISTINCT package_name, server_day FROM admitted WHERE server_day <= 9723) a
+  LEFT JOIN usage ON app = package_name AND day BETWEEN server_day + 1 AND server_day + 7 GROUP BY ALL)
+SELECT app_type, min_tags, count(*) AS apps, count(impression) AS measured_apps,
+       CAST(coalesce(sum(impression), 0) AS BIGINT) AS impression_7d, CAST(coalesce(sum(install), 0) AS BIGINT) AS install_7d
+FROM admitted LEFT JOIN sums USING (package_name, server_day) GROUP BY app_type, min_tags"""
+
+
 def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each app's store status and download bracket by period, stored as ``catalog_history``."""
     store = TableStore(spark, run_folder(spark, "history"))

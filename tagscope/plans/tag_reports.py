@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tagscope.config import DEFAULT_CONFIG
 from tagscope.operators import audits, enrichment, tagging
 from tagscope.operators.catalog import app_catalog as catalog_view
-from tagscope.plans.refresh import admissions
+from tagscope.plans.refresh import admissions, rebuild_by_day
 from tagscope.plans.sql_fragments import (
     ADMISSION_WITH,
     APP_CATALOG_CTE,
@@ -87,15 +87,15 @@ EDITOR_TAGS_ADMISSION_SQL = f"{ADMISSION_WITH} SELECT * FROM admitted"
 def editor_tag_report(spark: SparkSession, tables_dir: str, start: int = START, today: int = TODAY) -> DataFrame:
     """Per day and editor, the apps admitted in ``[start, today)`` by type and rating band."""
     report = tagging.editor_tag_report(admissions(Inputs(spark, tables_dir), start, today))
-    return stored_by_day(spark, "editor_tag_report", report, EDITOR_TAG_REPORT)
+    return stored_table(spark, "editor_tag_report", report, EDITOR_TAG_REPORT)
 
 
-def stored_by_day(spark: SparkSession, name: str, rows: DataFrame, schema: StructType) -> DataFrame:
-    """Store ``rows`` by day, replacing those days of table ``name``, and read the table back."""
+def stored_table(spark: SparkSession, name: str, rows: DataFrame, schema: StructType) -> DataFrame:
+    """Store ``rows`` as table ``name`` and read it back.  These tables have a few rows a day, so they aren't split by day."""
     store = TableStore(spark, run_folder(spark, name))
     with store.transaction():
-        store.stage_days(name, rows)
-    return store.read_days(name, schema)
+        store.stage(name, rebuild_by_day(store.read(name, schema), rows, START, TODAY))
+    return store.read(name, schema)
 
 
 EDITOR_TAG_REPORT_SQL = f"""{ADMISSION_WITH}
@@ -151,7 +151,7 @@ def editor_tags_enrichment(spark: SparkSession, tables_dir: str, since: int = FL
     """Both enrichments of the admitted apps: queue flags from ``since`` on, and delisting."""
     inputs = Inputs(spark, tables_dir)
     tags = enrichment.pie_flags(admissions(inputs, START, TODAY), inputs.editor_tag_queue, since)
-    return stored_by_day(spark, "editor_tags", enrichment.store_status(tags, inputs.apps), EDITOR_TAGS)
+    return stored_table(spark, "editor_tags", enrichment.store_status(tags, inputs.apps), EDITOR_TAGS)
 
 
 EDITOR_TAGS_ENRICHMENT_SQL = (
@@ -211,10 +211,8 @@ def never_admitted_tagged_apps(spark: SparkSession, tables_dir: str, start: int
                                today: int = TODAY) -> DataFrame:
     """Catalog apps tagged by humans in the window that never qualified on a single day."""
     inputs = Inputs(spark, tables_dir)
-    counts = tagging.human_tag_counts(inputs.tlink, start, today)
-    return audits.never_admitted_tagged_apps(
-        counts, catalog_view(inputs.apps), admissions(inputs, start, today)
-    )
+    counts = tagging.day_tag_counts(tagging.human_links(inputs.tlink, start, today))
+    return audits.never_admitted_tagged_apps(counts, catalog_view(inputs.apps))
 
 
 NEVER_ADMITTED_TAGGED_APPS_SQL = f"""{ADMISSION_WITH}

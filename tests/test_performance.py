@@ -55,5 +55,5 @@ def test_untracked_apps(spark):
                           dict(server_day=D, package_name="late"), dict(server_day=D + 20, package_name="young")])
     tracking = b.tracking(spark, [("seen", D + 1, 1, 1, 1, 1, 1), ("zeros", D + 7, 0, None, None, None, None),
                                   ("late", D + 8, 5, None, None, None, None)])
-    got = sorted(r["package_name"] for r in performance.untracked_cohort_apps(tags, tracking, D + 10).collect())
+    got = sorted(r["package_name"] for r in performance.untracked_cohort_apps(tags, tracking, D, D + 10).collect())
     assert got == ["late"]
