@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tagscope.config import DEFAULT_CONFIG, TagConfig
 from tagscope.functions import type_is
-from tagscope.operators.performance import seven_day_performance
+from tagscope.operators.performance import app_day_funnel, seven_day_performance
 from tagscope.sources.workspace import cut_lineage
 
 
@@ -31,3 +31,25 @@ def admission_threshold_study(counts: DataFrame, catalog: DataFrame, tracking: D
         "min_tags")).groupBy("app_type", "min_tags").agg(
         F.count(F.lit(1)).alias("apps"), F.count("impression").alias("measured_apps"),
         F.coalesce(F.sum("impression"), F.lit(0)).alias("impression_7d"), F.coalesce(F.sum("install"), F.lit(0)).alias("install_7d"))
+
+
+def early_forecast(admitted: DataFrame, tracking: DataFrame, today: int, history_days: int = 28,
+                   cfg: TagConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Seven-day impressions and installs that apps of cohorts not measured yet have so far, and can expect.
+
+    ``admitted`` has server_day and package_name; only tracking before ``today`` is read.  Days still to come
+    are taken to bring what the app had on average in the last ``history_days`` days, before its admission or
+    after.  A window that is over is what it is.
+    """
+    cohorts = admitted.filter(F.col("server_day") > cfg.last_mature_day(today)).select("server_day", "package_name")
+    funnel = app_day_funnel(tracking, today - max(history_days, cfg.maturity_lag), today - 1)
+    joined = cohorts.join(funnel, F.col("package_name") == F.col("app"), "left")
+    counted = F.col("day").between(F.col("server_day") + 1, F.col("server_day") + cfg.window_days)
+    recent, zero = F.col("day") >= today - history_days, F.lit(0)
+    sums = joined.groupBy("server_day", "package_name").agg(
+        *[F.coalesce(F.sum(F.when(counted, F.col(c))), zero).cast("bigint").alias(f"{c}_so_far") for c in ("impression", "install")],
+        *[(F.coalesce(F.sum(F.when(recent, F.col(c))), zero) / history_days).alias(f"_{c}") for c in ("impression", "install")])
+    missing = F.greatest(F.col("server_day") + cfg.window_days + 1 - today, zero)
+    return sums.select(
+        "server_day", "package_name", "impression_so_far", "install_so_far",
+        *[(F.col(f"{c}_so_far") + missing * F.col(f"_{c}")).cast("double").alias(f"{c}_forecast") for c in ("impression", "install")])

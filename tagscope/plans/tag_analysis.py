@@ -22,6 +22,8 @@ from tagscope.sources.workspace import cut_lineage, run_folder
 START = DEFAULT_CONFIG.start_day
 TODAY = DEFAULT_CONFIG.as_of_day
 LAST_MATURE = DEFAULT_CONFIG.last_mature_day(TODAY)
+# A day (2026-08-07) whose newest cohorts have since matured, so that their forecasts can be compared with the outcome.
+FORECAST_TODAY = 9715
 _HUMAN = "updated_by IS NOT NULL AND NOT (updated_by ILIKE 'ALGO_%')"
 
 
@@ -90,6 +92,12 @@ SELECT app_type, min_tags, count(*) AS apps, count(impression) AS measured_apps,
 FROM admitted LEFT JOIN sums USING (package_name, server_day) GROUP BY app_type, min_tags"""
 
 
+def early_performance_forecast(spark: SparkSession, tables_dir: str, today: int = FORECAST_TODAY) -> DataFrame:
+    """What the apps admitted in the days before ``today`` can expect of their first week."""
+    inputs = Inputs(spark, tables_dir)
+    return studies.early_forecast(admissions(inputs, START, today), inputs.tracking, today)
+
+
 def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each app's store status and download bracket by period, stored as ``catalog_history``."""
     store = TableStore(spark, run_folder(spark, "history"))
