@@ -20,7 +20,8 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", narrator: str =
     """conv_id, perspective, part, n_turns, text and loss_spans for every speaker of every conversation.
 
     ``turns`` has conv_id, turn, text and the column named by ``speaker``.  A conversation is rendered in
-    parts, each with the turns numbered up to ``part_turns`` apart, so a long one is never held whole.
+    parts, each with the turns numbered up to ``part_turns`` apart, so a long one is never held whole.  The
+    turns of the part before come first, as context: they are in the text and in ``n_turns``, but have no loss.
     ``loss_spans`` are the character ranges (start, end) of the assistant's texts with their end marks.
     Turns of the ``narrator`` stay as they are and have no perspective of their own.  Texts are kept letter
     by letter, marks in them included.
@@ -33,7 +34,10 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", narrator: str =
     said = turns.filter("conv_id is not null").select(
         "conv_id", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1).cast("long")).alias("part"), "turn",
         F.coalesce("text", F.lit("")).alias("text"), name.alias("name")).distinct()
-    parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "text", "name"))).alias("turns"))
+    # Numbered turns also stand in the next part, if there is one.
+    both = said.withColumn("own", F.explode(F.when(F.col("part") >= 0, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+    parts = both.withColumn("part", F.col("part") + F.when(F.col("own"), 0).otherwise(1)).groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "text", "name", "own"))).alias("turns")).filter(F.exists("turns", lambda t: t["own"]))
     speakers = said.filter(F.col("name") != narrator).select("conv_id", F.col("name").alias("perspective")).distinct()
     seen = parts.join(speakers, "conv_id")
 
@@ -45,7 +49,7 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", narrator: str =
         start = done["at"] + F.length(_header(t["name"], assistant, narrator))
         end = start + F.length(t["text"]) + len(END)
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct((end + 1).alias("at"), F.when(t["name"] == assistant, F.concat(done["spans"], span)).otherwise(
+        return F.struct((end + 1).alias("at"), F.when(t["own"] & (t["name"] == assistant), F.concat(done["spans"], span)).otherwise(
             done["spans"]).alias("spans"))
 
     return seen.select("conv_id", "perspective", "part", F.size("turns").alias("n_turns"), F.array_join(pieces, "").alias("text"),

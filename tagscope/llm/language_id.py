@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tagscope.llm.text import letters_only, slices, utf8
 
 UNKNOWN = "und"
-WINDOW = 512  # bytes parsed at a stretch; phrases end at window edges, which costs every language the same
+WINDOW = 512  # bytes parsed at a stretch; phrases go on across window edges
 PASSAGE = 1000  # characters that a labelled text gives to the sample
 _PAD = 0
 
@@ -104,9 +104,9 @@ def learn_languages(labelled: DataFrame, sample_chars: int = 50_000) -> Language
     share = F.lit(0.0)
     for row in counts:
         share = F.when(F.col("lang") == row["lang"], F.lit(min(1.0, 2 * wanted / row["texts"]))).otherwise(share)
-    drawn = labelled.filter(F.pmod(dice, F.lit(1 << 20)) < share * (1 << 20)).select("lang", letters_only(
+    drawn = labelled.filter(F.pmod(dice, F.lit(1 << 50)) < share * (1 << 50)).select("lang", letters_only(
         F.col("text")).alias("t"), dice.alias("dice"))
-    at = F.pmod(F.shiftright("dice", 20), F.greatest(F.length("t") - PASSAGE, F.lit(0)) + 1) + 1
+    at = F.pmod(F.xxhash64("dice"), F.greatest(F.length("t") - PASSAGE, F.lit(0)) + 1) + 1
     rows = drawn.select("lang", "dice", F.substr("t", at.cast("int"), F.lit(PASSAGE)).alias("t")).distinct().collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["dice"], r["t"])):
@@ -114,16 +114,34 @@ def learn_languages(labelled: DataFrame, sample_chars: int = 50_000) -> Language
     return build_model({lang: " ".join(texts)[:sample_chars].strip() for lang, texts in samples.items()})
 
 
-def phrases(windows: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Phrases that end in each column of ``windows``; all columns are parsed in step."""
-    state = np.zeros(windows.shape[1], np.int32)
+def phrases(windows: np.ndarray, table: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases that end in each column of ``windows``, entered in ``state``, and the states after them.
+
+    All columns are parsed in step.
+    """
     ended = np.zeros(windows.shape[1], np.int32)
     for symbols in windows:
-        state += symbols
-        step = table[state]
+        step = table[state + symbols]
         ended += step & 1
         state = step >> 1
-    return ended
+    return ended, state
+
+
+def parse(windows: np.ndarray, first: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Phrases that end in each window of texts whose windows follow each other; ``first`` marks where a text begins.
+
+    Every window is parsed as if a phrase began there, and again if the window before it turns out to end
+    within one.  Two parses of a text soon agree on where phrases end, so few windows need a third.
+    """
+    entered = np.zeros(windows.shape[1], np.int32)
+    ended, left = phrases(windows, table, entered)
+    while True:
+        carried = np.where(first, 0, np.roll(left, 1)).astype(np.int32)
+        wrong = np.flatnonzero(carried != entered)
+        if not len(wrong):
+            return ended
+        entered[wrong] = carried[wrong]
+        ended[wrong], left[wrong] = phrases(np.ascontiguousarray(windows[:, wrong]), table, entered[wrong])
 
 
 def costs(texts: pa.Array, model: LanguageModel) -> np.ndarray:
@@ -140,9 +158,10 @@ def costs(texts: pa.Array, model: LanguageModel) -> np.ndarray:
             windows[begin[k] * WINDOW : begin[k] * WINDOW + length] = model.symbols[data[at : at + length]]
         windows = np.ascontiguousarray(windows.reshape(-1, WINDOW).T)
         owner = np.repeat(np.arange(last - first), rows)
+        head = np.append(True, owner[1:] != owner[:-1])[: len(owner)]
         for k, (table, cost) in enumerate(zip(model.tables, model.costs)):
-            ended = np.bincount(owner, phrases(windows, table), last - first)
-            out[first:last, k] = (ended + rows) * cost
+            ended = np.bincount(owner, parse(windows, head, table), last - first)
+            out[first:last, k] = (ended + (rows > 0)) * cost
     return out
 
 
@@ -170,5 +189,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: Column | str
                                              ["doc_id", "lang_pred", "score"])
 
     text = F.col(text) if isinstance(text, str) else text
-    return docs.select("doc_id", letters_only(text)).mapInArrow(
+    return docs.select("doc_id", F.when(text.rlike(r"\p{L}"), letters_only(text))).mapInArrow(
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")

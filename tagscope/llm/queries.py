@@ -99,7 +99,7 @@ def mixture(docs: DataFrame, budget: float, epochs: int) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document enters a mixture of as many words as there are, of two epochs at most."""
-    docs = mixture(_read(spark, tables_dir, "documents"), budget=1.0, epochs=2)
+    docs = mixture(_read(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source"), budget=1.0, epochs=2)
     return docs.select("doc_id", domain(F.col("source")).alias("domain"), "lang", "source", "copies")
 
 
@@ -159,27 +159,38 @@ def document_likelihoods(spark: SparkSession, tables_dir: str, vocabulary: str |
                         F.col("word_score").alias("base_score"), "row.score")
 
 
+def whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs``, and all of each row in one struct ``row``, which no other column can clash with."""
+    return docs.select(*columns, F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules.  Those without text, or with fewer than 50 words, don't."""
     rules = fit_quality_rules(docs, _read(spark, tables_dir, "labels"))
-    return judge_quality(docs, rules, docs.columns).filter("kept").select(*docs.columns)
+    return judge_quality(whole_rows(docs, "lang", "text"), rules, ["row"]).filter("kept").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents below the toxic severity."""
+    """Documents below the toxic severity.  One without text stays."""
     model = fit_severity(docs, _toxic_grades(spark, tables_dir))
-    return predict_severity(docs, model, docs.columns).filter(F.col("severity") < TOXIC).select(*docs.columns)
+    return predict_severity(whole_rows(docs, "text"), model, ["row"]).filter(F.col("severity") < TOXIC).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest doc_id."""
-    copies = near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates: the one that stands first in the stored table ``docs``.
+
+    Rows count by their place, so repeated rows leave one, and different texts that share a doc_id, or have
+    none, are different documents.  Documents without words all stay.
+    """
+    placed = whole_rows(docs, "text").withColumn("place", F.monotonically_increasing_id())
+    copies = near_duplicates(placed.select(F.col("place").alias("doc_id"), "text")).filter("not kept")
+    return placed.join(copies.select(F.col("doc_id").alias("place")), "place", "left_anti").select("row.*")
 
 
 def take_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of the mixture of nine tenths of all words that comes closest to the weights, each once at most."""
-    return mixture(docs, budget=0.9, epochs=1).filter("copies > 0").select(*docs.columns)
+    rows = whole_rows(docs, "doc_id", "text", "lang", "source")
+    return mixture(rows, budget=0.9, epochs=1).filter("copies > 0").select("row.*")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ from tagscope.llm.text import mix
 
 CELL_ROWS = 1 << 17
 BLOCK_ROWS = 1 << 13  # rows of a shard that one task puts in order
-# Rows dealt to equal shares of all shards at a time; the exact draw works below 10^9.
-STRATUM_ROWS = 900_000_000
+# numpy draws from fewer than 10^9 rows only.
+LIBRARY_ROWS = 900_000_000
 
 
 def shard_sizes(rows: int, shards: int) -> np.ndarray:
@@ -30,19 +30,43 @@ def shard_sizes(rows: int, shards: int) -> np.ndarray:
     return (rows + shards - 1 - np.arange(shards)) // shards
 
 
+def hypergeometric(dice: np.random.Generator, good: int, bad: int, draws: int) -> int:
+    """How many of ``draws`` out of ``good`` and ``bad`` rows are good, for any number of rows.
+
+    Each result's weight follows from its neighbour's.  Weights are summed up around the likeliest result, as
+    far as twenty standard deviations, beyond which nothing is left in doubles.
+    """
+    total = good + bad
+    if not good or not bad or not draws or draws == total:
+        return min(good, draws) if not bad or draws == total else 0
+    likely = (draws + 1) * (good + 1) // (total + 2)
+    spread = int(20 * (draws * (good / total) * (bad / total)) ** 0.5) + 50
+    k = np.arange(max(0, draws - bad, likely - spread), min(good, draws, likely + spread) + 1)
+    steps = np.log(good - k[:-1]) + np.log(draws - k[:-1]) - np.log(k[1:]) - np.log(bad - draws + k[1:])
+    logs = np.append(0.0, np.cumsum(steps))
+    sums = np.cumsum(np.exp(logs - logs.max()))
+    return int(k[np.searchsorted(sums, dice.random() * sums[-1], "right")])
+
+
+def deal(dice: np.random.Generator, free: np.ndarray, rows: int) -> np.ndarray:
+    """How many of ``rows`` rows go to each shard, when all its ``free`` places are equally likely."""
+    if free.sum() <= LIBRARY_ROWS:
+        return dice.multivariate_hypergeometric(free, rows)
+    dealt, others = np.zeros_like(free), int(free.sum())
+    for k, places in enumerate(free.tolist()):
+        others -= places
+        dealt[k] = hypergeometric(dice, places, others, rows)
+        rows -= int(dealt[k])
+    return dealt
+
+
 def communication_matrix(cells: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows that each cell sends to each shard; columns add up to ``shard_sizes`` of all rows."""
     dice, matrix = np.random.default_rng(seed), np.zeros((len(cells), shards), np.int64)
-    done, first = 0, 0
-    while first < len(cells):
-        last, rows = first, 0
-        while last < len(cells) and (last == first or rows + cells[last] <= STRATUM_ROWS):
-            rows, last = rows + cells[last], last + 1
-        free = shard_sizes(done + rows, shards) - shard_sizes(done, shards)
-        for k in range(first, last):
-            matrix[k] = dice.multivariate_hypergeometric(free, cells[k])
-            free -= matrix[k]
-        done, first = done + rows, last
+    free = shard_sizes(sum(cells), shards)
+    for k, rows in enumerate(cells):
+        matrix[k] = deal(dice, free, rows)
+        free -= matrix[k]
     return matrix
 
 

@@ -76,7 +76,7 @@ def test_near_duplicates_equal_brute_force(spark, size):
 
 
 def test_large_nodes_and_groups_are_split(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "SMALL_NODE", 4)
+    monkeypatch.setattr(near_dedup, "EFFORT", 2)
     monkeypatch.setattr(near_dedup, "BLOCK_SKETCHES", 8)
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 900)
     words = prose(1, 150).split()
@@ -86,7 +86,7 @@ def test_large_nodes_and_groups_are_split(spark, monkeypatch):
 
 
 def test_candidates_reach_the_stated_recall(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "SMALL_NODE", 1)  # so that every pair has to stay together at all levels
+    monkeypatch.setattr(near_dedup, "EFFORT", 0)  # so that every pair has to stay together at all levels
     dice, pairs = np.random.default_rng(5), 10_000
     one, other = dice.integers(0, 1 << 16, (2, pairs, near_dedup.PLACES), np.uint16)
     two = np.where(dice.random(one.shape) < 0.8, one, other)
@@ -96,6 +96,19 @@ def test_candidates_reach_the_stated_recall(spark, monkeypatch):
     assert sum(found.get(2 * k + 1) != 2 * k for k in range(pairs)) <= 1.5 * 0.001 * pairs
 
 
+def test_a_large_group_of_near_copies_needs_no_branching():
+    """A walk over copies looks at each a few times; unlike texts make it give up."""
+    ids, looks = np.arange(3000), []
+
+    def near(row, others):
+        looks.append(len(others))
+        return others < 2990 if row < 2990 else np.zeros(len(others), bool)
+
+    links, complete = near_dedup._walk(ids, near, 64)
+    assert complete and len(links) == 2989 and sum(looks) < 64 * 3000
+    assert near_dedup._walk(ids, lambda row, others: np.zeros(len(others), bool), 64) == ([], False)
+
+
 def test_rows_without_id_and_empty_tables(spark):
     rows = [(None, "a b c", None, None, None), (5, "a b c", None, None, None), (None, "d e", None, None, None)]
     got = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA), 2).collect()
@@ -124,6 +137,23 @@ def test_phrases_are_the_longest_known_substrings():
     assert np.allclose(got, [brute_parse(t, sample) + bool(t) for t in texts])
 
 
+def test_phrases_go_on_across_windows(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(language_id, "WINDOW", 7)
+    sample = prose(1, 60)
+    texts = [sample[40:240], prose(2, 90), prose(3, 5), "", sample * 3]
+    model = language_id.build_model({"en": sample})
+    got = language_id.costs(pa.array(texts), model)[:, 0] / model.costs[0]
+    assert np.allclose(got, [brute_parse(t, sample) + bool(t) for t in texts]) and got[0] == 1
+
+
+def test_marks_alone_are_no_language(spark):
+    model = language_id.build_model({"en": "the cat"})
+    docs = documents(spark, ["\u2764\ufe0f 123", "9\ufe0f\u20e3", "a\u0301"])  # a heart, a keycap and a letter with an accent
+    assert [r.lang_pred for r in language_id.identify_languages(docs, model).orderBy("doc_id").collect()] == ["und", "und", "en"]
+
+
 def test_held_out_texts_get_their_language(spark):
     one, two = "ka lo mi ne pu ra", "tsch ungen heit keit lich"
     rows = [(k, prose(k, 80, of), lang, "s", 0) for k in range(60) for lang, of in [(("xx", one), ("yy", two))[k % 2]]]

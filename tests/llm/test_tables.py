@@ -74,8 +74,16 @@ def test_shuffle_is_uniform():
     assert sorted(sharding.permute(np.arange(1000), np.array(1000), 1).tolist()) == list(range(1000))
 
 
-def test_strata_keep_shards_equal(monkeypatch):
-    monkeypatch.setattr(sharding, "STRATUM_ROWS", 10)
+def test_draws_are_the_same_for_any_number_of_rows(monkeypatch):
+    dice = np.random.default_rng(1)
+    mine = Counter(sharding.hypergeometric(dice, 7, 12, 8) for _ in range(20_000))
+    theirs = Counter(dice.hypergeometric(7, 12, 8, 20_000).tolist())
+    assert all(abs(mine[k] - theirs[k]) < 500 for k in range(9))
+    large = np.array([sharding.hypergeometric(dice, 3 * 10**11, 10**11, 131_072) for _ in range(300)])
+    assert abs(large.mean() - 98_304) < 60 and 120 < large.std() < 200
+    assert sharding.hypergeometric(dice, 5, 0, 3) == 3 and sharding.hypergeometric(dice, 0, 5, 3) == 0
+    assert sharding.hypergeometric(dice, 2, 3, 5) == 2
+    monkeypatch.setattr(sharding, "LIBRARY_ROWS", 0)
     matrix = sharding.communication_matrix([7, 3, 9, 4, 8], 3, 0)
     assert matrix.sum(axis=0).tolist() == [11, 10, 10] and matrix.sum(axis=1).tolist() == [7, 3, 9, 4, 8]
 
@@ -137,4 +145,17 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert ann.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHello <|im_end|><|im_end|>\n"
                         "<|im_start|>user name=bob_lee\nHi<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n")
     assert [ann.text[a:b] for a, b in ann.loss_spans] == ["Hello <|im_end|><|im_end|>", "<|im_end|>"]
-    assert got[1, "ann", 1].loss_spans == [] and got[1, "cy", 1].n_turns == 1
+    late = got[1, "cy", 1]  # the turns before are its context
+    assert got[1, "ann", 1].loss_spans == [] and late.n_turns == 5 and "user name=ann\nHello" in late.text
+    assert [late.text[a:b] for a, b in late.loss_spans] == ["Late<|im_end|>"]
+
+
+def test_each_turn_is_learnt_once_in_a_long_conversation(spark):
+    turns = [(1, k, "ab"[k % 2], f"turn {k}") for k in range(200)]  # made up
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    learnt, shown = Counter(), {}
+    for r in chat_rotation.rotate_perspectives(table).collect():
+        learnt.update(r.text[a:b] for a, b in r.loss_spans)
+        shown[r.perspective, r.part] = r.text
+    assert learnt == Counter(f"turn {k}<|im_end|>" for k in range(200))
+    assert all(f"turn {64 * part - 1}<" in text and f"turn {64 * part}<" in text for (_, part), text in shown.items() if part)
