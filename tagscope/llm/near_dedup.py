@@ -3,8 +3,9 @@
 1. Every text becomes its set of distinct shingles (hashes) and a sketch of minwise tokens.  Texts with
    equal sets collapse into one representative.
 2. Several independent trees branch the representatives: each node picks one or two sketch places, and a
-   document follows the tokens it has there, so that similar documents tend to stay together.  Nodes that
-   are still large branch again; small ones compare their sketches exhaustively.
+   document follows the tokens it has there, so that similar documents tend to stay together.  A node
+   compares its sketches exhaustively if that takes few comparisons for each document: it is small, or
+   most of it turns out to be alike.  Other nodes branch again.
 3. Documents that any tree ties together form a candidate group.  Its members are compared on their full
    shingle sets, so a link is always a true one.
 
@@ -27,7 +28,8 @@ from tagscope.llm.text import hash_words, mix, shingles, slices, utf8
 from tagscope.sources.workspace import cut_lineage
 
 PLACES = 64  # minwise tokens in a sketch
-SMALL_NODE = 64  # documents that a node compares without branching again
+EFFORT = 64  # comparisons for each document of a node after which it branches again
+REWARD = 16  # times as many for each document that turns out to be linked
 MAX_DEPTH = 4
 BLOCK_SKETCHES = 50_000  # sketches compared in one task
 BLOCK_SHINGLES = 4_000_000  # shingles compared in one task
@@ -106,18 +108,27 @@ def in_blocks(members: DataFrame, group: str, blocks: str, row: str) -> DataFram
         "_own", "_other")
 
 
-def _walk(ids: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Links that join the connected documents of a group; ``near`` tells which of some rows are linked with a row."""
-    left = np.argsort(ids)
-    while len(left):
+def _walk(ids: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray], effort: float = math.inf
+          ) -> tuple[list[tuple[int, int]], bool]:
+    """Links that join the connected documents of a group; ``near`` tells which of some rows are linked with a row.
+
+    Gives up after ``effort`` comparisons for each document, and REWARD times as many for each that was linked,
+    so a group of copies is walked to its end and one of unlike documents is not.  The second result tells if
+    the links are complete.
+    """
+    left, links, spent = np.argsort(ids), [], 0
+    while len(left) > 1:
         queue, left = [left[0]], left[1:]
         while queue and len(left):
+            spent += len(left)
+            if spent > effort * (len(ids) + REWARD * len(links)):
+                return links, False
             row = queue.pop()
             linked = near(row, left)
-            for other in left[linked]:
-                yield int(ids[row]), int(ids[other])
+            links += [(int(ids[row]), int(ids[other])) for other in left[linked]]
             queue += list(left[linked])
             left = left[~linked]
+    return links, True
 
 
 def _by_part(batches, part: int) -> Iterator[pa.Table]:
@@ -141,8 +152,11 @@ def _grouped(rows: DataFrame, part: str) -> DataFrame:
     return rows.repartition(F.col(part)).sortWithinPartitions(part)
 
 
-def _sketch_links(nodes: DataFrame, places: int) -> DataFrame:
-    """Links between the documents of each part whose sketches agree in at least ``places`` places."""
+def _sketch_links(nodes: DataFrame, places: int, effort: float = math.inf) -> DataFrame:
+    """Links (a, b) between the documents of each part whose sketches agree in at least ``places`` places.
+
+    A part that takes more than ``effort`` is named in column ``open``, in a row of its own.
+    """
 
     def run(batches):
         for group in _by_part(batches, 0):
@@ -150,11 +164,12 @@ def _sketch_links(nodes: DataFrame, places: int) -> DataFrame:
                 ids = group.column(1).to_numpy()
                 sketches = np.frombuffer(b"".join(group.column(2).to_pylist()), np.uint16).reshape(-1, PLACES)
                 near = lambda row, others: (sketches[others] == sketches[row]).sum(axis=1) >= places
-                if links := list(_walk(ids, near)):
-                    a, b = zip(*links)
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                links, complete = _walk(ids, near, effort)
+                rows = [(*link, None) for link in links] + [(None, None, group.column(0)[0].as_py())] * (not complete)
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["a", "b", "open"])
 
-    return _grouped(nodes, "part").select("part", "doc", "sketch").mapInArrow(run, "a long, b long")
+    return _grouped(nodes, "part").select("part", "doc", "sketch").mapInArrow(run, "a long, b long, open long")
 
 
 def _set_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -190,7 +205,7 @@ def _set_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
                     linked[fits] = 100 * both >= percent * (lengths[chosen] + lengths[row] - both)
                 return linked
 
-            if len(ids) > 1 and (links := list(_walk(ids, near))):
+            if links := _walk(ids, near)[0]:
                 a, b = zip(*links)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -224,16 +239,17 @@ def _candidate_groups(reps: DataFrame, similarity: float, recall: float) -> Data
     nodes = _nodes(reps, trees, similarity)
     for depth in range(1, MAX_DEPTH + 1):
         sizes = cut_lineage(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"))
-        small = nodes.join(sizes.filter(F.col("size") <= SMALL_NODE), "node")
-        found.append(cut_lineage(_sketch_links(small.withColumn("part", F.col("node")), places).distinct()))
-        large = sizes.filter(F.col("size") > SMALL_NODE)
-        if large.isEmpty():
+        fits = F.col("size") <= BLOCK_SKETCHES
+        tried = cut_lineage(_sketch_links(nodes.join(sizes.filter(fits), "node").withColumn("part", F.col("node")), places, EFFORT))
+        found.append(tried.filter("open is null").select("a", "b").distinct())
+        open_ = tried.filter("open is not null").select(F.col("open").alias("node")).union(sizes.filter(~fits).select("node"))
+        if open_.isEmpty():
             break
         if depth < MAX_DEPTH:
-            nodes = _nodes(cut_lineage(nodes.join(large.select("node"), "node")), 1, similarity)
+            nodes = _nodes(cut_lineage(nodes.join(open_, "node")), 1, similarity)
         else:
-            blocks = nodes.join(large, "node").withColumn("blocks", F.ceil(F.col("size") / BLOCK_SKETCHES))
-            found.append(cut_lineage(_sketch_links(in_blocks(blocks, "node", "blocks", "doc"), places).distinct()))
+            blocks = nodes.join(open_.join(sizes, "node"), "node").withColumn("blocks", F.ceil(F.col("size") / BLOCK_SKETCHES))
+            found.append(_sketch_links(in_blocks(blocks, "node", "blocks", "doc"), places).select("a", "b").distinct())
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
