@@ -62,7 +62,17 @@ def test_ingested_tables_feed_the_refresh_with_partition_pruning(spark, small_di
     assert "(day#" in " ".join(re.findall(r"PartitionFilters: \[([^\]]*)\]", _plan(tracking)))
 
 
-def test_segment_metrics_are_stored_by_day(spark, small_dir):
-    files = refresh_reports.segment_metrics_report(spark, small_dir).inputFiles()
-    days = {int(found[1]) for f in files if (found := re.search(r"/segment_metrics/.*/part_day=(\d+)/", f))}
-    assert days == set(range(refresh_reports.START, refresh_reports.TODAY))
+def test_segment_metrics_are_stored_for_every_day(spark, small_dir):
+    report = refresh_reports.segment_metrics_report(spark, small_dir)
+    assert report.inputFiles() and all("/segment_metrics/v-" in file for file in report.inputFiles())
+    assert {r.server_day for r in report.select("server_day").distinct().collect()} == set(
+        range(refresh_reports.START, refresh_reports.TODAY))
+
+
+def test_overwriting_days_keeps_all_others(spark):
+    from tagscope.plans.refresh import rebuild_by_day
+
+    stored = spark.createDataFrame([(1, "old"), (2, "old"), (3, "old"), (9, "old")], "server_day int, v string")
+    rebuilt = spark.createDataFrame([(1, "new"), (2, "new"), (2, "newer"), (9, "new")], "server_day int, v string")
+    got = sorted(map(tuple, rebuild_by_day(stored, rebuilt, 2, 4, {9}).collect()))
+    assert got == [(1, "old"), (2, "new"), (2, "newer"), (9, "new")]
