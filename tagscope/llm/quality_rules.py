@@ -127,15 +127,19 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
 
     In each stratum all signals together reject at most ``max_false_rejection`` of the good documents
     that pass the base rule; with probability ``confidence`` this holds for all strata at once.
-    Labels that are NULL, contradict each other or name no document teach nothing.  Only counts by
+    Copies of a text prove no more than the text itself, so each counts once in a stratum.  Labels that are
+    NULL, contradict each other (also by way of copies) or name no document teach nothing.  Only counts by
     stratum reach the driver, so strata should be few (languages, not authors).
     """
     known = (labels.groupBy("doc_id").agg(F.min("quality").alias("_good"), F.max("quality").alias("_most"))
              .filter("_good = _most").select(F.col("doc_id").alias("_labelled"), "_good"))
     counted = count_text(docs.select("doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("_stratum"),
-                                     "text"), ["doc_id", "_stratum"])
-    holdout = (counted.filter(~base_failed(F.col("counts"))).select("doc_id", "_stratum", *[
+                                     F.xxhash64("text").alias("_digest"), "text"), ["doc_id", "_stratum", "_digest"])
+    labelled = (counted.filter(~base_failed(F.col("counts"))).select("doc_id", "_stratum", "_digest", *[
         v.alias(k) for k, v in signals(F.col("counts")).items()]).join(known, F.col("doc_id") == F.col("_labelled")))
+    holdout = labelled.groupBy("_stratum", "_digest").agg(
+        F.min("_good").alias("_good"), F.max("_good").alias("_most"), *[F.min(name).alias(name) for name in cutoffs]
+    ).filter("_good = _most")
     over = [F.count_if((F.col("_good") == good) & (F.col(name) > cut)).alias(f"{name}_{i}_{good}")
             for name, cuts in cutoffs.items() for i, cut in enumerate(cuts) for good in (0, 1)]
     rows = holdout.groupBy("_stratum").agg(F.count_if(F.col("_good") == 1).alias("n"), *over).collect()

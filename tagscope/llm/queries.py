@@ -18,7 +18,7 @@ from tagscope.llm.sharding import shuffle_into_shards
 from tagscope.llm.subword_lattice import fit_lattice, score_texts, sentencepiece_vocabulary
 from tagscope.llm.text import count_words
 from tagscope.llm.toxicity import fit_severity, predict_severity
-from tagscope.llm.url_filter import Rule, filter_urls, url_host
+from tagscope.llm.url_filter import Rule, filter_urls, spam_hosts
 from tagscope.llm.vector_codes import compress
 from tagscope.llm.vector_search import scaled, top_k
 from tagscope.llm.word_model import count_words_of, word_scores
@@ -32,8 +32,16 @@ LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 # Rules that go before the block list; the longest that fits decides.
 URL_RULES = [Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"),
              Rule("allow", "org", "/fr/")]
-# Parts of host names that put a host on the block list.
-BLOCKED_TERMS = ["ads", "adult", "bets", "casino", "pills", "spam"]
+# Parts of host names that put a host on the block list: what sells by spam, and what serves or counts adverts.
+BLOCKED_TERMS = [
+    "adult", "cams", "escort", "escorts", "hentai", "porn", "porno", "sex", "xxx",
+    "bet", "bets", "betting", "bingo", "casino", "casinos", "gambling", "jackpot", "lottery", "poker", "roulette", "slots",
+    "cialis", "pharma", "pharmacy", "pills", "steroids", "viagra", "weightloss",
+    "crack", "cracks", "keygen", "malware", "phishing", "torrent", "torrents", "warez",
+    "forex", "loans", "payday", "replica", "replicas",
+    "ad", "ads", "adserver", "advert", "adverts", "banner", "banners", "clicks", "popunder", "popup", "tracker", "tracking",
+    "linkfarm", "seo", "spam", "spammer",
+]
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -104,11 +112,9 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filtered_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdict on every page by URL rules, then by a block list of the hosts with a blocked term in their names."""
+    """Verdict on every page by URL rules, then by a block list of spam hosts, by their names or their pages."""
     pages = _read(spark, tables_dir, "pages")
-    hosts = pages.select(url_host(F.col("url")).alias("key")).distinct()
-    listed = hosts.filter(F.col("key").rlike(rf"(^|[.-])({'|'.join(BLOCKED_TERMS)})([.-]|$)"))
-    return filter_urls(pages, listed, URL_RULES, ["page_id"])
+    return filter_urls(pages, spam_hosts(pages, BLOCKED_TERMS), URL_RULES, ["page_id"])
 
 
 def rotated_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ A few rules by host and path come first; the longest that fits decides.
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,7 +75,11 @@ class Cascade:
 
 
 def _hashes(key: Column) -> tuple[Column, Column]:
-    return F.xxhash64(key), F.xxhash64(key, F.lit(97))
+    return F.xxhash64(key), F.xxhash64(F.lit(97), key)  # seeded apart, so they never collide together
+
+
+def _bits_for(count: int, false_positives: float) -> int:
+    return math.ceil(count * -math.log(false_positives) / math.log(2) ** 2)
 
 
 def _filter(keys: DataFrame, count: int, false_positives: float, level: int) -> tuple[int, int, np.ndarray]:
@@ -82,8 +87,7 @@ def _filter(keys: DataFrame, count: int, false_positives: float, level: int) ->
 
     Each level is a little larger than it need be, so that no two put their keys in the same places.
     """
-    needed = count * -math.log(false_positives) / math.log(2) ** 2
-    size, hashes = math.ceil(needed) + 64 + 2 * level + 1, max(1, round(-math.log2(false_positives)))
+    size, hashes = _bits_for(count, false_positives) + 64 + 2 * level + 1, max(1, round(-math.log2(false_positives)))
 
     @F.pandas_udf("array<long>")
     def places(one: pd.Series, two: pd.Series) -> pd.Series:
@@ -102,7 +106,7 @@ def build_cascade(universe: DataFrame, listed: DataFrame, false_positives: float
 
     Every key of the corpus must be in ``universe``.  Its size follows the listed keys and the false
     positives among the others, about ten bits for each.  All levels go to every executor, so building
-    stops with an error once they exceed ``most_bytes``.
+    stops with an error before they exceed ``most_bytes``.
     """
     marked = universe.select("key").distinct().join(
         listed.select("key").distinct().withColumn("listed", F.lit(True)), "key", "left")
@@ -111,9 +115,9 @@ def build_cascade(universe: DataFrame, listed: DataFrame, false_positives: float
     levels: list[tuple[int, int, np.ndarray]] = []
     wanted = True  # each level stores what the last one is wrong about, listed and unlisted keys in turn
     while count := known.filter(F.col("listed") == wanted).count():
-        levels.append(_filter(known.filter(F.col("listed") == wanted), count, false_positives, len(levels)))
-        if sum(x[2].nbytes for x in levels) > most_bytes:
+        if sum(x[2].nbytes for x in levels) + _bits_for(count, false_positives) / 8 > most_bytes:
             raise ValueError(f"the filters exceed {most_bytes} bytes; raise most_bytes if executors have the memory")
+        levels.append(_filter(known.filter(F.col("listed") == wanted), count, false_positives, len(levels)))
         caught = _test(known.sparkSession, Cascade(levels[-1:]))
         # Keys stored here stay in play, since the next level may catch them by mistake.
         known = cut_lineage(known.filter((F.col("listed") == wanted) | caught("one", "two")))
@@ -131,6 +135,21 @@ def _test(spark, cascade: Cascade):
     return has
 
 
+def spam_hosts(pages: DataFrame, terms: list[str], clutter: float = 0.05) -> DataFrame:
+    """Hosts (column ``key``) that ``pages`` (url, html) give reason to block.
+
+    A host is listed if one of ``terms`` is a whole part of its name, between dots or hyphens, or if more than
+    half of its pages are cluttered: symbols make up more than the share ``clutter`` of their source.  A page
+    without source is not cluttered, and URLs without a host list nothing.
+    """
+    symbols = F.length("html") - F.length(F.translate("html", "#*$%|", ""))
+    cluttered = F.coalesce(symbols > clutter * F.length("html"), F.lit(False))
+    hosts = pages.select(url_host(F.col("url")).alias("key"), cluttered.alias("cluttered")).groupBy("key").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if("cluttered").alias("bad"))
+    named = F.col("key").rlike(rf"(^|[.-])({'|'.join(re.escape(t) for t in terms)})([.-]|$)") if terms else F.lit(False)
+    return hosts.filter((F.col("key") != "") & (named | (2 * F.col("bad") > F.col("pages")))).select("key")
+
+
 def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     """The longest rule that fits, as a struct of its name and action; else NULL."""
     found = F.lit(None).cast("struct<name:string,action:string>")

@@ -36,10 +36,13 @@ def scaled(vector: Column, factor: int = 256) -> Column:
 def build_pages(ids: np.ndarray, vectors: np.ndarray, seed: int = 0) -> tuple[float, list[dict]]:
     """An M-tree over integer vectors: the greatest length, squared, and the pages, the root first.
 
-    In pages above the leaves ``ids`` are the numbers of the pages below.
+    In pages above the leaves ``ids`` are the numbers of the pages below.  Vectors so long that a product
+    might leave the range of 64-bit integers are an error.
     """
     squares = (vectors.astype(float) ** 2).sum(axis=1)
     longest = float(squares.max(initial=0.0))
+    if longest >= 2.0**62:
+        raise OverflowError("inner products of these vectors may exceed 64 bits; scale them down")
     rests = np.sqrt(longest - squares)
     dice, pages = np.random.default_rng(seed), []
 
@@ -136,7 +139,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     ``vectors`` has vec_id and an integer array ``vector``; rows where the condition ``queries`` holds are
     searched for among all others.  Equal scores rank by vec_id, and a query with fewer than ``k`` others
     gets them all.  Rows without vec_id or vector take no part; of several vectors with one vec_id the
-    least counts, and vectors are compared with those of the same length only.
+    least counts, and vectors are compared with those of the same length only; two empty ones score 0.
     """
     sound = vectors.filter("vec_id is not null and vector is not null").groupBy(F.col("vec_id").cast("long").alias("id")).agg(
         F.min("vector").alias("vector"), F.max(queries).alias("asks")).withColumn("dim", F.size("vector"))
@@ -151,7 +154,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
         if pages.num_rows and asking.num_rows:
             dim, rows = pages["dim"][0].as_py(), pages.sort_by("page").to_pylist()
             whole = [{"leaf": r["leaf"], "ids": np.frombuffer(r["ids"], np.int64),
-                      "vectors": np.frombuffer(r["vectors"], np.int64).reshape(-1, dim),
+                      "vectors": np.frombuffer(r["vectors"], np.int64).reshape(len(r["ids"]) // 8, dim),
                       "radii": np.frombuffer(r["radii"]), "to_parent": np.frombuffer(r["to_parent"])} for r in rows]
             for own, query in zip(asking["id"].to_pylist(), _matrix(asking["vector"], dim)):
                 found += [(own, name, score) for score, name in search(query, own, k, rows[0]["longest"], whole)]

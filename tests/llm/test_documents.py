@@ -230,6 +230,13 @@ def test_cutoffs_need_proof(spark):
     assert not any(few.cutoffs.values())
 
 
+def test_copies_prove_nothing(spark):
+    texts = [prose(k % 5, 80) for k in range(2000)] + [prose(k, 80).replace(" ", " ## ") for k in range(60)]  # made-up junk
+    labels = spark.createDataFrame([(k, int(k < 2000)) for k in range(2060)], "doc_id long, quality int")
+    rules = quality_rules.fit_quality_rules(documents(spark, texts), labels, max_false_rejection=0.08)
+    assert not any(rules.cutoffs.values())
+
+
 def test_boundaries_pad_the_least():
     dice = random.Random(1)
     for _ in range(40):

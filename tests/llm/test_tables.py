@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tagscope.llm import chat_rotation, mixing, sharding, url_filter, vector_search
@@ -30,6 +31,15 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
                    for q in range(0, 260, 10)}
 
 
+def test_empty_and_overlong_vectors(spark):
+    rows = [(0, []), (1, []), (10, [3, 4]), (11, [1, 1]), (20, [2])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = vector_search.top_k(table, F.col("vec_id") % 10 == 0, 5).collect()
+    assert {tuple(r) for r in found} == {(0, 1, 1, 0), (10, 1, 11, 7)}
+    with pytest.raises(OverflowError):
+        vector_search.build_pages(np.arange(2), np.full((2, 3), 2**31))
+
+
 def test_search_skips_pages():
     """Far clusters are never opened: the tree saves work where the data allow it."""
     dice = np.random.default_rng(1)
@@ -121,6 +131,15 @@ def test_cascade_is_exact_over_the_universe(spark):
     assert all(r.has == ("7" in r.key) for r in got)
 
 
+def test_hosts_are_listed_by_name_or_by_their_pages(spark):
+    # Made-up pages: two thirds of those of junk.org are cluttered, half of those of half.org.
+    pages = [("http://a.casino-x.org/1", "fine"), ("http://casinos.org", None), ("http://Junk.org/1", "a## b** c%%"), ("http://junk.org/2", "$$$"),
+             ("http://junk.org/3", "fine"), ("http://half.org/1", "###"), ("http://half.org/2", "fine"), ("http://c++.org", ""),
+             (None, "###"), ("no host", "###")]
+    got = url_filter.spam_hosts(spark.createDataFrame(pages, "url string, html string"), ["casino", "c++"]).collect()
+    assert sorted(r.key for r in got) == ["a.casino-x.org", "c++.org", "junk.org"]
+
+
 def test_rules_come_before_the_list(spark):
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "a.net", "/en/")]
     urls = ["http://A.net/en/1?x", "http://x.a.net/de", "https://ba.net", "http://bad.org/en/#y", "http://ok.org", None, "net/",
