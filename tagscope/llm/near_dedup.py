@@ -5,7 +5,8 @@
 2. Several independent trees branch the representatives: each node picks one or two sketch places, and a
    document follows the tokens it has there, so that similar documents tend to stay together.  A node
    compares its sketches exhaustively if that takes few comparisons for each document: it is small, or
-   most of it turns out to be alike.  Other nodes branch again.
+   most of it turns out to be alike.  In other nodes, the documents that have not been compared with all
+   others by then branch again.
 3. Documents that any tree ties together form a candidate group.  Its members are compared on their full
    shingle sets, so a link is always a true one.
 
@@ -29,7 +30,7 @@ from tagscope.sources.workspace import cut_lineage
 
 PLACES = 64  # minwise tokens in a sketch
 EFFORT = 64  # comparisons for each document of a node after which it branches again
-REWARD = 16  # times as many for each document that turns out to be linked
+REWARD = 64  # times as many for each document that turns out to be linked
 MAX_DEPTH = 4
 BLOCK_SKETCHES = 50_000  # sketches compared in one task
 BLOCK_SHINGLES = 4_000_000  # shingles compared in one task
@@ -108,27 +109,36 @@ def in_blocks(members: DataFrame, group: str, blocks: str, row: str) -> DataFram
         "_own", "_other")
 
 
-def _walk(ids: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray], effort: float = math.inf
-          ) -> tuple[list[tuple[int, int]], bool]:
+def _densest_first(ids: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Rows of a node, those first whose tokens many others share: members of a large group, if there is one."""
+    shared = np.zeros(len(ids), np.int64)
+    if len(ids) > EFFORT:  # a smaller node is compared whole in any order
+        for tokens in sketches.T[::8]:
+            shared += np.bincount(tokens)[tokens]
+    return np.lexsort((ids, -shared))
+
+
+def _walk(ids: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray], order: np.ndarray, effort: float = math.inf
+          ) -> tuple[list[tuple[int, int]], list[int]]:
     """Links that join the connected documents of a group; ``near`` tells which of some rows are linked with a row.
 
     Gives up after ``effort`` comparisons for each document, and REWARD times as many for each that was linked,
-    so a group of copies is walked to its end and one of unlike documents is not.  The second result tells if
-    the links are complete.
+    so a group of copies is walked to its end and one of unlike documents is not.  The second result are the
+    rows that may have links still unknown: only to each other, since every other row has been compared with them.
     """
-    left, links, spent = np.argsort(ids), [], 0
+    left, links, spent = order, [], 0
     while len(left) > 1:
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             spent += len(left)
             if spent > effort * (len(ids) + REWARD * len(links)):
-                return links, False
+                return links, [*queue, *left]
             row = queue.pop()
             linked = near(row, left)
             links += [(int(ids[row]), int(ids[other])) for other in left[linked]]
             queue += list(left[linked])
             left = left[~linked]
-    return links, True
+    return links, []
 
 
 def _by_part(batches, part: int) -> Iterator[pa.Table]:
@@ -155,7 +165,8 @@ def _grouped(rows: DataFrame, part: str) -> DataFrame:
 def _sketch_links(nodes: DataFrame, places: int, effort: float = math.inf) -> DataFrame:
     """Links (a, b) between the documents of each part whose sketches agree in at least ``places`` places.
 
-    A part that takes more than ``effort`` is named in column ``open``, in a row of its own.
+    Of a part that takes more than ``effort``, each document left open has a row of its own: ``a`` with its
+    ``sketch`` and the part in column ``open``.
     """
 
     def run(batches):
@@ -164,12 +175,14 @@ def _sketch_links(nodes: DataFrame, places: int, effort: float = math.inf) -> Da
                 ids = group.column(1).to_numpy()
                 sketches = np.frombuffer(b"".join(group.column(2).to_pylist()), np.uint16).reshape(-1, PLACES)
                 near = lambda row, others: (sketches[others] == sketches[row]).sum(axis=1) >= places
-                links, complete = _walk(ids, near, effort)
-                rows = [(*link, None) for link in links] + [(None, None, group.column(0)[0].as_py())] * (not complete)
+                links, open_ = _walk(ids, near, _densest_first(ids, sketches), effort)
+                part = group.column(0)[0].as_py()
+                rows = [(*link, None, None) for link in links] + [(int(ids[k]), None, part, sketches[k].tobytes()) for k in open_]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["a", "b", "open"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names)
 
-    return _grouped(nodes, "part").select("part", "doc", "sketch").mapInArrow(run, "a long, b long, open long")
+    names, kinds = ["a", "b", "open", "sketch"], [pa.int64()] * 3 + [pa.binary()]
+    return _grouped(nodes, "part").select("part", "doc", "sketch").mapInArrow(run, "a long, b long, open long, sketch binary")
 
 
 def _set_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -205,7 +218,7 @@ def _set_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
                     linked[fits] = 100 * both >= percent * (lengths[chosen] + lengths[row] - both)
                 return linked
 
-            if links := _walk(ids, near)[0]:
+            if links := _walk(ids, near, np.argsort(ids))[0]:
                 a, b = zip(*links)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -242,13 +255,14 @@ def _candidate_groups(reps: DataFrame, similarity: float, recall: float) -> Data
         fits = F.col("size") <= BLOCK_SKETCHES
         tried = cut_lineage(_sketch_links(nodes.join(sizes.filter(fits), "node").withColumn("part", F.col("node")), places, EFFORT))
         found.append(tried.filter("open is null").select("a", "b").distinct())
-        open_ = tried.filter("open is not null").select(F.col("open").alias("node")).union(sizes.filter(~fits).select("node"))
+        open_ = cut_lineage(tried.filter("open is not null").select(F.col("a").alias("doc"), "sketch", F.col("open").alias("node")).union(
+            nodes.join(sizes.filter(~fits), "node").select("doc", "sketch", "node")))
         if open_.isEmpty():
             break
         if depth < MAX_DEPTH:
-            nodes = _nodes(cut_lineage(nodes.join(open_, "node")), 1, similarity)
+            nodes = cut_lineage(_nodes(open_, 1, similarity))
         else:
-            blocks = nodes.join(open_.join(sizes, "node"), "node").withColumn("blocks", F.ceil(F.col("size") / BLOCK_SKETCHES))
+            blocks = open_.join(sizes, "node").withColumn("blocks", F.ceil(F.col("size") / BLOCK_SKETCHES))
             found.append(_sketch_links(in_blocks(blocks, "node", "blocks", "doc"), places).select("a", "b").distinct())
     links = found[0]
     for more in found[1:]:

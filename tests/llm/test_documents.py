@@ -104,9 +104,17 @@ def test_a_large_group_of_near_copies_needs_no_branching():
         looks.append(len(others))
         return others < 2990 if row < 2990 else np.zeros(len(others), bool)
 
-    links, complete = near_dedup._walk(ids, near, 64)
-    assert complete and len(links) == 2989 and sum(looks) < 64 * 3000
-    assert near_dedup._walk(ids, lambda row, others: np.zeros(len(others), bool), 64) == ([], False)
+    links, open_ = near_dedup._walk(ids, near, ids, 64)
+    assert not open_ and len(links) == 2989 and sum(looks) < 64 * 3000
+    links, open_ = near_dedup._walk(ids, lambda row, others: np.zeros(len(others), bool), ids, 64)
+    assert not links and open_ == list(range(3000 - len(open_), 3000)) and len(open_) > 2900
+
+
+def test_members_of_a_large_group_are_looked_at_first():
+    dice = np.random.default_rng(2)
+    sketches = dice.integers(0, 1 << 16, (900, near_dedup.PLACES), np.uint16)
+    sketches[600:] = np.where(dice.random((300, near_dedup.PLACES)) < 0.9, sketches[600], sketches[600:])
+    assert set(near_dedup._densest_first(np.arange(900), sketches)[:300].tolist()) == set(range(600, 900))
 
 
 def test_rows_without_id_and_empty_tables(spark):
