@@ -29,6 +29,19 @@ def test_suggestions_are_scored_exactly(spark):
     assert {(r.target_id, r["rank"]) for r in found} == {(app, rank) for app in range(0, 60, 10) for rank in (1, 2, 3)}
 
 
+def test_suggestions_are_whole_when_the_table_of_tags_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(tag_relations, "TABLE_CELLS", 150)  # six strips of about five tags
+    monkeypatch.setattr(tag_relations, "SUMMED_TAGS", 7)
+    dice = random.Random(4)
+    sets = {k: set(dice.sample(range(30), 2 + k % 9)) for k in range(80)} | {90: {777}, 91: set(range(30))}
+    pairs = spark.createDataFrame([(app, tag) for app, found in sets.items() for tag in found], "target_id long, node_id long")
+    apps = {tag: {app for app in sets if tag in sets[app]} for tag in set().union(*sets.values())}
+    score = lambda app, tag: sum(len(apps[tag] & apps[t]) / len(apps[tag] | apps[t]) for t in sets[app])
+    got = {(r.target_id, r["rank"]): r.score for r in tag_relations.suggested_tags(pairs, pairs, 4).collect()}
+    best = {app: sorted((score(app, tag) for tag in apps if tag not in sets[app]), reverse=True)[:4] for app in sets}
+    assert got == pytest.approx({(app, rank): x for app, found in best.items() for rank, x in enumerate(found, 1) if x > 0})
+
+
 def test_thresholds_admit_on_the_first_day_with_enough_tags(spark):
     catalog = app_catalog(b.apps(spark, [dict(id=1, packagename="a"), dict(id=2, packagename="g", apptype="Game"), dict(id=3, packagename="w", apptype="WIDGET")]))
     counts = spark.createDataFrame([(1, 9650, 2), (1, 9652, 1), (1, 9655, 4), (2, 9651, 1), (3, 9650, 9)],
