@@ -9,6 +9,7 @@ from tagscope.plans import refresh
 from tagscope.schemas import DOWNLOAD_TRENDS, EDITOR_TAG_REPORT, EDITOR_TAGS, SEGMENT_METRICS
 from tagscope.sources.store import TableStore
 from tagscope.sources.tables import Inputs
+from tests import builders as b
 from tests.conftest import rows_of
 
 START, TODAY = 9648, 9732
@@ -123,3 +124,16 @@ def test_each_check_finds_its_violation(one_run, check):
         metrics = metrics.withColumn("tag_count", wrong)
     found = refresh.consistency_checks(tags, report, metrics)
     assert {r["check_name"]: r["violations"] for r in found.collect()} == expected
+
+
+def test_a_resumed_run_brings_no_table_to_the_driver(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.stage("editor_tags", b.tags(spark, [dict(package_name="a", server_day=9690)]))
+    store.commit()
+    catalog = b.apps(spark, [dict(id=1, packagename="a", status=2), dict(id=2, packagename="b")])
+    inputs = Inputs(spark, tables={"apps": catalog, "editor_tag_queue": b.queue(spark, ["b"]), "tlink": b.tlink(
+        spark, [(2, node, 9700, "ed") for node in range(3)]), "tracking": b.tracking(spark, [("a", 9691, 5, 0, 0, 1, 0)])})
+    prepared = refresh.prepare_days(inputs, str(tmp_path / "days"), START, 9701)
+    tags = refresh.refresh_editor_tags(inputs, store, START, 9701, prepared=prepared).tags
+    assert {r.package_name: (r.in_playstore, r.pie, r.impression_7d) for r in tags.collect()} == {"a": (0, 0, 5), "b": (1, 1, 0)}
+    assert "Broadcast" not in tags._jdf.queryExecution().executedPlan().toString()
