@@ -46,6 +46,16 @@ def test_similar_apps_come_close_to_the_exact_answer(spark, monkeypatch, block):
     assert {r.similar_id for r in found if r.target_id == 301 and r["rank"] == 1} == {302}
 
 
+def test_more_apps_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tag_relations, "LISTED_APPS", 100)
+    dice = random.Random(8)
+    sets = {k: set(dice.sample(range(40), 5)) for k in range(240)}  # 1,200 rows of app and tag
+    found = tag_relations.similar_apps(_pairs(spark, sets), 3).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in found}) > 8
+    assert all(r.similarity == pytest.approx(len(sets[r.target_id] & sets[r.similar_id]) / len(sets[r.target_id] | sets[r.similar_id])) for r in found)
+    assert Counter((r.target_id, r["rank"]) for r in found) == Counter((k, rank) for k in sets for rank in (1, 2, 3))
+
+
 def test_taggers_are_judged_by_the_editors(spark):
     links = tlink(spark, [
         (1, 10, 9650, "ed_a"), (1, 10, 9660, "ed_b"), (1, 11, 9650, "ed_a"), (1, 12, 9650, "ALGO"),  # editors: 10, 11, 12
